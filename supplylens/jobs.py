@@ -2,15 +2,29 @@
 
 ``source_dir`` holds the raw tables as ``<table>.parquet``. Each function reads the
 tables it needs through the typed catalog and returns the job's result lazily;
-nothing is collected to the driver.
+nothing is collected to the driver. Jobs that write (Gold tables, forecasts) take
+their output folder from the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplylens.plans import kpis
-from supplylens.sources.catalog import SourceTables
+from supplylens.operators.lines import order_lines as _order_lines
+from supplylens.plans import (
+    bom,
+    inventory,
+    kpis,
+    logistics,
+    payroll,
+    planning,
+    procurement,
+    profiling,
+    quality,
+    reports,
+    sales,
+)
+from supplylens.sources.catalog import PRIMARY_KEYS, SourceTables
 
 
 def _t(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -81,3 +95,403 @@ def supplier_lead_time_compliance(spark: SparkSession, source_dir: str) -> DataF
 def emergency_transport_share(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return kpis.emergency_transport_share(t.transport_cost)
+
+
+# --------------------------------------------------------------------------- orders and shipments
+
+def shipment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.shipment_coverage(t.order_header, t.shipment_item)
+
+
+def reconcile_line_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.reconcile_line_quantities(t.order_item, t.shipment_item)
+
+
+def reconcile_product_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.reconcile_product_quantities(t.order_header, t.order_item, t.shipment_item)
+
+
+def shipment_chronology(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.shipment_chronology(t.order_header, t.shipment_item)
+
+
+def split_shipment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.split_shipment_orders(t.order_item, t.shipment_item)
+
+
+def order_shipment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.order_shipment_reconciliation(t.order_header, t.order_item, t.shipment_item)
+
+
+def derive_delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.derive_delivery_status(t.shipment_item, t.order_item).drop("delivery_status")
+
+
+def delivery_status_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.delivery_status_violations(t.shipment_item, t.order_item)
+
+
+def rate_freight(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return logistics.rate_freight(t.shipment_item)
+
+
+def assign_cost_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return logistics.assign_cost_ids(logistics.rate_freight(t.shipment_item))
+
+
+def transport_cost_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.transport_cost_by_type(_t(spark, source_dir).transport_cost)
+
+
+def transport_cost_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.transport_cost_by_year(_t(spark, source_dir).transport_cost)
+
+
+# --------------------------------------------------------------------------- price master and integrity
+
+def inverted_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.inverted_validity(_t(spark, source_dir).price_condition)
+
+
+def overlapping_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.overlapping_validity(_t(spark, source_dir).price_condition)
+
+
+def discount_rate_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.discount_rate_mismatches(_t(spark, source_dir).price_condition)
+
+
+def condition_id_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.condition_id_mismatches(_t(spark, source_dir).price_condition)
+
+
+def promotion_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.promotion_stats(_t(spark, source_dir).price_condition)
+
+
+def non_dealer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.non_dealer_orders(t.order_header, t.partner_master)
+
+
+def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    names = {c for rel in quality.RELATIONS for c in (rel[0], rel[2])}
+    return quality.orphan_keys({n: t.table(n) for n in names})
+
+
+def region_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.region_violations(t.order_header, t.order_item, t.product_master, t.partner_master)
+
+
+def unpriced_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.unpriced_lines(t.order_header, t.order_item, t.price_condition)
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.duplicate_keys({n: t.table(n) for n in PRIMARY_KEYS})
+
+
+def missing_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.missing_value_counts(t.po_item, t.order_item)
+
+
+def eligible_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sales.eligible_products(t.partner_master, t.product_master)
+
+
+# --------------------------------------------------------------------------- sales lines
+
+def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return _order_lines(t.order_header, t.order_item)
+
+
+def price_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sales.dealer_priced_lines(t.order_header, t.order_item, t.price_condition)
+
+
+def price_lines_with_default(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sales.default_priced_lines(t.order_header, t.order_item, t.price_condition)
+
+
+def latest_line_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.latest_line_version(_t(spark, source_dir).order_item)
+
+
+def calendar_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.order_calendar(_t(spark, source_dir).order_header)
+
+
+def derive_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sales.derive_order_dates(t.order_header, t.order_item)
+
+
+def enforce_minimum_order_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return sales.enforce_minimum_order_quantity(t.order_header, t.order_item, t.price_condition)
+
+
+def first_lines_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.first_lines_per_order(_t(spark, source_dir).order_item)
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.preview_rows(_t(spark, source_dir).order_header)
+
+
+def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reports.total_revenue(t.order_header, t.order_item, t.price_condition)
+
+
+def order_cadence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_cadence(_t(spark, source_dir).order_header)
+
+
+def order_line_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_line_stats(_t(spark, source_dir).order_item)
+
+
+def approx_active_dealers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_active_dealers_by_month(_t(spark, source_dir).order_header)
+
+
+def site_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return payroll.site_workload(t.order_header, t.order_item)
+
+
+# --------------------------------------------------------------------------- reports
+
+def cost_profit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reports.cost_profit_report(t.order_header, t.order_item, t.price_condition, t.po_item, t.payroll_record,
+                                      t.transport_cost)
+
+
+def cost_structure_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reports.cost_structure_report(t.order_header, t.order_item, t.price_condition, t.po_item,
+                                         t.payroll_record, t.transport_cost)
+
+
+# --------------------------------------------------------------------------- purchasing
+
+def procurement_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return procurement.procurement_spend(_t(spark, source_dir).po_item)
+
+
+def indirect_spend_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return procurement.indirect_spend_by_category(_t(spark, source_dir).po_item)
+
+
+def indirect_spend_by_po(spark: SparkSession, source_dir: str) -> DataFrame:
+    return procurement.indirect_spend_by_po(_t(spark, source_dir).po_item)
+
+
+def classify_material_by_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return procurement.classify_material_by_prefix(_t(spark, source_dir).po_item)
+
+
+def procurement_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.procurement_profile(t.po_header, t.po_item)
+
+
+def top_products_by_po_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return procurement.top_products_by_po_lines(_t(spark, source_dir).po_item)
+
+
+def period_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.period_slice(t.po_header, t.po_item)
+
+
+def unit_cost_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.unit_cost_by_product(t.po_item, t.order_item)
+
+
+def order_material_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.order_material_cost(t.po_item, t.order_item)
+
+
+def approx_receipt_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.approx_receipt_delay_quantiles(t.po_header, t.po_item)
+
+
+def frequent_materials(spark: SparkSession, source_dir: str) -> DataFrame:
+    return procurement.frequent_materials(_t(spark, source_dir).po_item)
+
+
+def indirect_po_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.indirect_po_headers(t.po_header, t.po_item)
+
+
+def po_headers_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.po_headers_without_lines(t.po_header, t.po_item)
+
+
+def roll_up_po_header(spark: SparkSession, source_dir: str) -> DataFrame:
+    return procurement.roll_up_po_header(_t(spark, source_dir).po_item)
+
+
+def po_line_amount_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.po_line_amount_mismatches(_t(spark, source_dir).po_item)
+
+
+def po_header_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.po_header_total_mismatches(t.po_header, t.po_item)
+
+
+def push_charges_to_last_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.push_charges_to_last_line(t.po_header, t.po_item)
+
+
+def backfill_po_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.backfill_po_lines(t.po_header, t.po_item).select(
+        "purchase_order_id", "line_number", "material_type", "quantity", "line_subtotal_ex_tax", "line_tax_amount",
+        "line_shipping_fee_incl_tax", "line_discount_incl_tax", "line_total_incl_tax")
+
+
+def clone_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    lines, _headers = procurement.clone_purchase_orders(t.po_header, t.po_item)
+    return lines.select("source_purchase_order_id", "purchase_order_id", "line_number", "order_date", "quantity",
+                        "unit_price_ex_tax", "line_subtotal_ex_tax", "line_tax_amount", "line_total_incl_tax")
+
+
+def derive_direct_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return procurement.derive_direct_purchase_orders(_order_lines(t.order_header, t.order_item), t.bom_line,
+                                                     t.po_header.select("purchase_order_id"))
+
+
+def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.describe_numeric(_t(spark, source_dir).po_item)
+
+
+# --------------------------------------------------------------------------- bill of materials
+
+def explode_bom(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return bom.component_requirements(t.order_header, t.order_item, t.bom_line)
+
+
+def multi_level_bom_explosion(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return bom.multi_level_bom_explosion(t.order_header, t.order_item, t.bom_line)
+
+
+def bom_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bom.bom_summary(_t(spark, source_dir).bom_line)
+
+
+def normalize_bom_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return bom.normalize_bom_names(t.bom_line, t.product_master)
+
+
+def extend_bom_kits(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return bom.extend_bom_kits(t.bom_line, t.product_master)
+
+
+# --------------------------------------------------------------------------- demand and stock
+
+def monthly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return inventory.monthly_demand(t.order_header, t.order_item)
+
+
+def monthly_demand_dense(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return inventory.monthly_demand_dense(t.order_header, t.order_item)
+
+
+def roll_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return inventory.roll_inventory(t.order_header, t.order_item)
+
+
+def current_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return inventory.current_inventory(t.order_header, t.order_item, t.inventory_monthly)
+
+
+def inventory_sufficiency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return inventory.inventory_sufficiency_report(t.order_header, t.order_item, t.inventory_monthly)
+
+
+def sufficiency_by_product_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return inventory.sufficiency_by_product_site(t.order_header, t.order_item, t.inventory_monthly)
+
+
+def days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return inventory.days_of_cover(t.order_header, t.order_item, t.inventory_monthly)
+
+
+def inventory_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.inventory_stats(_t(spark, source_dir).inventory_monthly)
+
+
+def weekly_demand_quantile_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return planning.weekly_demand_quantile_forecast(_order_lines(t.order_header, t.order_item))
+
+
+# --------------------------------------------------------------------------- payroll and profiling
+
+def labor_cost_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payroll.labor_cost_split(_t(spark, source_dir).payroll_record)
+
+
+def payroll_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payroll.payroll_by_department(_t(spark, source_dir).payroll_record)
+
+
+def compute_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return payroll.compute_payroll(t.payroll_record, payroll.site_workload(t.order_header, t.order_item))
+
+
+def chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.payroll_chart_series(_t(spark, source_dir).payroll_record)
+
+
+def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.value_counts(_t(spark, source_dir).shipment_item,
+                                  ["carrier_name", "transportation_mode", "delivery_status"])
+
+
+def aggregate_by(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.transport_cost_by_type_and_month(_t(spark, source_dir).transport_cost)

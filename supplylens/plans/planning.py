@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.calendar import week_start
@@ -124,31 +124,35 @@ def weekly_history(lines: DataFrame) -> DataFrame:
     span = weekly.groupBy("product_id", "site_id").agg(F.min("week").alias("w0"), F.max("week").alias("w1"))
     grid = span.select("product_id", "site_id",
                        F.explode(F.sequence("w0", "w1", F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    cond = [grid["product_id"] == weekly["product_id"], grid["site_id"].eqNullSafe(weekly["site_id"]),
-            grid["week"] == weekly["week"]]
-    return (grid.join(weekly, cond, "left")
-            .select(grid["product_id"], grid["site_id"], grid["week"], F.coalesce(weekly["units"], F.lit(0.0))
-                    .alias("units")))
+    vals = weekly.select(*[F.col(c).alias(f"_w_{c}") for c in ("product_id", "site_id", "week", "units")])
+    cond = [F.col("product_id") == F.col("_w_product_id"), F.col("site_id").eqNullSafe(F.col("_w_site_id")),
+            F.col("week") == F.col("_w_week")]
+    return (grid.join(vals, cond, "left")
+            .select("product_id", "site_id", "week", F.coalesce(F.col("_w_units"), F.lit(0.0)).alias("units")))
 
 
 def weekly_demand_quantile_forecast(lines: DataFrame, horizon_weeks: int = 4, history_weeks: int = 52,
                                     as_of_week: str | None = None) -> DataFrame:
     """Forecast weekly demand quantiles per (product, site) for the weeks after the history.
 
-    The model is each key's empirical distribution of weekly units over its last
-    ``history_weeks`` weeks (zero-filled): mean, and interpolated P10, P50, P90.
-    A longer window than a few weeks gives steadier quantile estimates. Forecast
-    weeks follow the last week with any order (or ``as_of_week``, exclusive, when
-    backtesting), so every key is forecast for the same calendar weeks.
+    The model is each key's empirical distribution of weekly units over the last
+    ``history_weeks`` weeks of its own (zero-filled) history: the mean and the
+    interpolated P10, P50 and P90. A year of weeks gives much steadier quantile
+    estimates than a few recent weeks. Forecast weeks follow the last week with any
+    order (or the weeks from ``as_of_week`` on, when backtesting), so every key is
+    forecast for the same calendar weeks. Each key holds at most ``history_weeks``
+    values, so the per-key quantile buffer is bounded.
     """
     hist = weekly_history(lines)
     if as_of_week is not None:
         hist = hist.filter(F.col("week") < F.to_date(F.lit(as_of_week)))
     last = F.broadcast(hist.agg(F.max("week").alias("_last")).withColumn("_one", F.lit(1)))
-    hist = (hist.withColumn("_one", F.lit(1)).join(last, "_one")
-            .filter(F.col("week") > F.date_sub("_last", 7 * history_weeks)))
-    stats = hist.groupBy("product_id", "site_id", "_last").agg(
-        F.avg("units").alias("mean"), F.percentile("units", [0.1, 0.5, 0.9]).alias("q"))
+    key_last = F.max("week").over(Window.partitionBy("product_id", "site_id"))
+    recent = hist.withColumn("_key_last", key_last).filter(
+        F.col("week") > F.date_sub("_key_last", 7 * history_weeks))
+    stats = (recent.groupBy("product_id", "site_id")
+             .agg(F.avg("units").alias("mean"), F.percentile("units", [0.1, 0.5, 0.9]).alias("q"))
+             .withColumn("_one", F.lit(1)).join(last, "_one"))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("_k")
     return stats.select("product_id", "site_id", "_last", "mean", "q", ahead).select(
         "product_id", "site_id", F.date_add("_last", F.col("_k") * 7).alias("forecast_week"),

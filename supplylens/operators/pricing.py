@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.operators.lines import broadcast_if_bounded
+from supplylens.operators.lines import is_bounded
 
 # Customer ids that mark a product's standard price.
 DEFAULT_CUSTOMER = "DEFAULT"
@@ -69,19 +69,27 @@ def first_valid(candidates: Column, on_date: Column) -> Column:
     return F.try_element_at(hits, F.lit(1))
 
 
+def _maybe_broadcast(candidates: DataFrame, small: bool | None, conditions: DataFrame, max_rows: int) -> DataFrame:
+    # The grouped table never has more rows than the price master, so a bound on the
+    # master (a limited scan, no shuffle) bounds it too.
+    if small is None:
+        small = is_bounded(conditions, max_rows)
+    return F.broadcast(candidates) if small else candidates
+
+
 def attach_dealer_price(lines: DataFrame, conditions: DataFrame, date_col: str = "pricing_date",
-                        max_broadcast_rows: int = CONDITION_BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int = CONDITION_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
     """Add a ``dealer_price`` struct column: the dealer condition valid on ``date_col``."""
-    cands = broadcast_if_bounded(dealer_candidates(conditions), max_broadcast_rows)
+    cands = _maybe_broadcast(dealer_candidates(conditions), small, conditions, max_broadcast_rows)
     return (lines.join(cands, ["product_id", "customer_id"], "left")
             .withColumn("dealer_price", first_valid(F.col("dealer_conditions"), F.col(date_col)))
             .drop("dealer_conditions"))
 
 
 def attach_default_price(lines: DataFrame, conditions: DataFrame, date_col: str = "pricing_date",
-                         max_broadcast_rows: int = CONDITION_BROADCAST_ROWS) -> DataFrame:
+                         max_broadcast_rows: int = CONDITION_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
     """Add ``default_price`` (standard condition valid on the date) and ``has_condition``."""
-    cands = broadcast_if_bounded(default_candidates(conditions), max_broadcast_rows)
+    cands = _maybe_broadcast(default_candidates(conditions), small, conditions, max_broadcast_rows)
     return (lines.join(cands, ["product_id"], "left")
             .withColumn("default_price", first_valid(F.col("default_conditions"), F.col(date_col)))
             .withColumn("has_condition", F.coalesce(F.col("has_condition"), F.lit(False)))
@@ -106,7 +114,8 @@ def price_lines_with_default(lines: DataFrame, conditions: DataFrame) -> DataFra
     ``minimum_order_quantity``, ``price_source`` ('customer', 'default' or NULL) and
     ``has_condition`` (whether the product has any price row at all).
     """
-    priced = attach_default_price(attach_dealer_price(lines, conditions), conditions)
+    small = is_bounded(conditions, CONDITION_BROADCAST_ROWS)
+    priced = attach_default_price(attach_dealer_price(lines, conditions, small=small), conditions, small=small)
     chosen = F.coalesce(F.col("dealer_price"), F.col("default_price"))
     return (priced.withColumn("_price", chosen)
             .withColumn("price_source", F.when(F.col("dealer_price").isNotNull(), F.lit("customer"))

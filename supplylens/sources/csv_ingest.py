@@ -20,12 +20,22 @@ from supplylens.sources.catalog import table_schema
 BYTE_ORDER_MARK = "\ufeff"
 
 
+# Stands for a quoted empty field ("") while parsing, so it stays an empty string
+# instead of becoming NULL like an unquoted empty field.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = False) -> DataFrame:
-    """All fields as strings, header names with any byte-order mark removed, plus the source file."""
+    """All fields as strings, header names with any byte-order mark removed, plus the source file.
+
+    An unquoted empty field is NULL; a quoted empty field ("") is the empty string.
+    """
     raw = (spark.read.option("header", True).option("encoding", encoding).option("multiLine", multi_line)
-           .option("mode", "PERMISSIVE").csv(path))
-    renamed = raw.toDF(*[c.lstrip(BYTE_ORDER_MARK).strip() for c in raw.columns])
-    return renamed.withColumn("_source_file", F.col("_metadata.file_path"))
+           .option("mode", "PERMISSIVE").option("emptyValue", _EMPTY_MARK).csv(path))
+    names = [c.lstrip(BYTE_ORDER_MARK).strip() for c in raw.columns]
+    cols = [F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(n)
+            for c, n in zip(raw.columns, names)]
+    return raw.select(*cols, F.col("_metadata.file_path").alias("_source_file"))
 
 
 def type_rows(raw: DataFrame, table: str) -> DataFrame:

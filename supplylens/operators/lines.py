@@ -44,9 +44,10 @@ def order_lines(order_header: DataFrame, order_item: DataFrame) -> DataFrame:
     ``(order_id, line_number)`` are all kept.
     """
     header = drop_repeats(order_header.select("order_id", "order_timestamp", "location_id", "customer_id"),
-                          "order_header")
+                          "order_header", cluster_by=["order_id"])
     item = drop_repeats(order_item.select("order_id", "line_number", "product_id", "quantity",
-                                          "promised_delivery_date", "pricing_date"), "order_item")
+                                          "promised_delivery_date", "pricing_date"), "order_item",
+                        cluster_by=["order_id"])
     return (item.join(header, "order_id", "inner")
             .withColumn("year_month", year_month("order_timestamp"))
             .select("order_id", "line_number", "product_id", "quantity", "promised_delivery_date",

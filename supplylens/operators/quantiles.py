@@ -1,9 +1,12 @@
 """Exact quantiles with linear interpolation, computed by a distributed sort.
 
 The exact ``percentile`` aggregate keeps a value-count map per group in one task,
-which grows with the number of distinct values. Here each group's values are
-numbered in sorted order by ``sequence_numbers`` (range partitioned, so no task
-holds a whole group), and only the order statistics each quantile needs are kept.
+which grows with the number of distinct values. Here rows are first counted per
+distinct (group, value), with map-side combining, and the distinct values are sorted
+with range partitioning; each value gets the count of rows before it in its group
+(``cumulative_before``), so no task holds a whole group. Each quantile then needs
+just the two order statistics around position p x (n - 1), found by a range match
+against a small table of wanted positions.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.operators.lines import broadcast_if_bounded
-from supplylens.operators.windows import sequence_numbers
+from supplylens.operators.windows import cumulative_before
 
 
 def exact_quantiles(df: DataFrame, group_cols: str | Sequence[str], value_col: str,
@@ -27,19 +30,20 @@ def exact_quantiles(df: DataFrame, group_cols: str | Sequence[str], value_col: s
     key = F.to_json(F.struct(*[F.col(c) for c in groups]))
     values = (df.select(*groups, key.alias("_g"), F.col(value_col).cast("double").alias("_v"))
               .filter(F.col("_v").isNotNull()))
-    ranked = (sequence_numbers(values.select("_g", "_v"), ["_v"], ["_g"], name="_pos")
-              .withColumn("_pos", F.col("_pos") - 1))
-    counts = values.groupBy("_g").agg(F.count("*").alias("_n"), *[F.first(c).alias(c) for c in groups])
-    wanted = counts.select("_g", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
+    counted = values.groupBy("_g", "_v").agg(F.count("*").alias("_w"))
+    ranked = cumulative_before(counted, ["_v"], ["_g"], "_w", name="_before")
+    sizes = values.groupBy("_g").agg(F.count("*").alias("_n"), *[F.first(c).alias(c) for c in groups])
+    wanted = sizes.select("_g", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
     wanted = wanted.withColumn("_h", F.col("_p") * (F.col("_n") - 1)).withColumns({
         "_lo": F.floor("_h").cast("bigint"), "_hi": F.ceil("_h").cast("bigint")})
     needed = broadcast_if_bounded(
         wanted.select("_g", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct(), 1_000_000)
-    picked = ranked.join(needed, ["_g", "_pos"]).select("_g", "_pos", "_v")
+    hit = (F.col("_pos") >= F.col("_before")) & (F.col("_pos") < F.col("_before") + F.col("_w"))
+    picked = ranked.join(needed, "_g").filter(hit).select("_g", "_pos", "_v")
     lo = picked.select("_g", F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = picked.select("_g", F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
     q = (wanted.join(lo, ["_g", "_lo"]).join(hi, ["_g", "_hi"])
          .withColumn("_q", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))))
     wide = (q.groupBy("_g").pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
             .select("_g", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]))
-    return counts.join(wide, "_g").select(*groups, *[f"q{i}" for i in range(len(probs))])
+    return sizes.join(wide, "_g").select(*groups, *[f"q{i}" for i in range(len(probs))])

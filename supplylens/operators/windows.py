@@ -42,6 +42,32 @@ def sequence_numbers(df: DataFrame, order_by: Sequence[str | Column], group_by:
             .drop("_mid", "_part", "_first", "_offset"))
 
 
+def cumulative_before(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str], weight: str,
+                      name: str = "cum_before") -> DataFrame:
+    """Sum of ``weight`` over the rows before each row in (group, order) order, per group.
+
+    Same layout as ``sequence_numbers``: range-partitioned sort, running sums inside
+    each partition (a window over one range partition at a time), and a small table
+    of per-partition totals for the offsets.
+    """
+    keys = [F.col(c) for c in [*group_by, *order_by]]
+    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright(F.col("_mid"), _PART_BITS)))
+    group_cols = list(group_by)
+    inside = Window.partitionBy(*group_cols, "_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    totals = tagged.groupBy(*group_cols, "_part").agg(F.sum(weight).alias("_total"))
+    w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = broadcast_if_bounded(
+        totals.withColumn("_offset", F.coalesce(F.sum("_total").over(w), F.lit(0))).drop("_total"), 1_000_000)
+    join_keys = [*group_cols, "_part"]
+    joined = local.join(offsets, [local[k].eqNullSafe(offsets[k]) for k in join_keys])
+    for k in join_keys:
+        joined = joined.drop(offsets[k])
+    return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_mid", "_part", "_local", "_offset")
+
+
 def max_numeric_suffix(ids: DataFrame, id_col: str, sep: str = "-") -> DataFrame:
     """One row, ``max_suffix``: the largest all-digit text after the last ``sep`` (0 if none)."""
     suffix = F.substring_index(F.col(id_col), sep, -1)

@@ -344,7 +344,7 @@ def line_shipped_by_promise(lines: DataFrame, shipment_item: DataFrame) -> DataF
     Shipments are first summed per (order, line, dispatch time), then joined to the
     lines on (order, line); the per-line sum reuses the join's partitioning.
     """
-    ships = (drop_repeats(shipment_item, "shipment_item")
+    ships = (drop_repeats(shipment_item, "shipment_item", cluster_by=["order_id"])
              .groupBy("order_id", "line_number", "actual_ship_timestamp")
              .agg(F.sum("quantity").alias("shipped")))
     line_cols = lines.columns

@@ -507,13 +507,20 @@ def derive_direct_purchase_orders(lines: DataFrame, bom_line: DataFrame, existin
         material_category("component_product_id").alias("material_category"))
 
 
-def rescale_po_amounts(po_item: DataFrame, factor: float = 3) -> DataFrame:
-    """Multiply the eight money columns by ``factor``, each truncated to whole yen on its own.
+def rescale_po_amounts(po_item: DataFrame, factor: float = 3, product_factors: DataFrame | None = None) -> DataFrame:
+    """Multiply the eight money columns by a factor, each truncated to whole yen on its own.
 
-    Every other column, and every row including repeats, is kept as stored.
+    The factor is ``factor``, or with ``product_factors`` (product_id, factor) the
+    line's vehicle factor, 1 for vehicles without one. Every other column, and every
+    row including repeats, is kept as stored, so totals may drift from their parts.
     """
-    f = F.lit(Decimal(str(factor)))
-    return po_item.withColumns({c: trunc_yen(F.col(c) * f) for c in PO_LINE_MONEY_COLUMNS})
+    if product_factors is None:
+        f = F.lit(Decimal(str(factor)))
+        return po_item.withColumns({c: trunc_yen(F.col(c) * f) for c in PO_LINE_MONEY_COLUMNS})
+    factors = broadcast_if_bounded(product_factors.select("product_id", F.col("factor").alias("_factor")))
+    joined = po_item.join(factors, "product_id", "left")
+    f = F.coalesce(F.col("_factor").cast("decimal(18,6)"), F.lit(Decimal(1)))
+    return joined.withColumns({c: trunc_yen(F.col(c) * f) for c in PO_LINE_MONEY_COLUMNS}).select(*po_item.columns)
 
 
 PO_AMOUNT_RESCALE_SQL = "SELECT purchase_order_id, line_number, " + ", ".join(

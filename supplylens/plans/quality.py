@@ -54,7 +54,10 @@ WHERE NOT EXISTS (SELECT 1 FROM shipment_item s WHERE s.order_id = h.order_id)
 
 
 def _shipped_quantities(shipment_item: DataFrame, keys: list[str]) -> DataFrame:
-    ships = drop_repeats(shipment_item, "shipment_item").withColumn("product_id", _norm_product())
+    # Both sides are clustered on order_id, so de-duplication, the per-key sums and
+    # the comparison join all reuse one shuffle of each table.
+    ships = (drop_repeats(shipment_item, "shipment_item", cluster_by=["order_id"])
+             .withColumn("product_id", _norm_product()))
     return ships.groupBy(*keys).agg(F.sum("quantity").alias("shipped_quantity"))
 
 
@@ -68,7 +71,8 @@ def _compare(ordered: DataFrame, shipped: DataFrame, keys: list[str]) -> DataFra
 def reconcile_line_quantities(order_item: DataFrame, shipment_item: DataFrame) -> DataFrame:
     """Ordered against shipped quantity per (order, line, product); shipped absent = 0."""
     keys = ["order_id", "line_number", "product_id"]
-    ordered = (drop_repeats(order_item, "order_item").withColumn("product_id", _norm_product())
+    ordered = (drop_repeats(order_item, "order_item", cluster_by=["order_id"])
+               .withColumn("product_id", _norm_product())
                .groupBy(*keys).agg(F.sum(zero_if_null("quantity")).alias("ordered_quantity")))
     return _compare(ordered, _shipped_quantities(shipment_item, keys), keys)
 
@@ -90,7 +94,7 @@ def reconcile_product_quantities(order_header: DataFrame, order_item: DataFrame,
                                  shipment_item: DataFrame) -> DataFrame:
     """Ordered against shipped quantity per (order, product), for orders with a header."""
     keys = ["order_id", "product_id"]
-    items = (drop_repeats(order_item, "order_item")
+    items = (drop_repeats(order_item, "order_item", cluster_by=["order_id"])
              .join(order_header.select("order_id"), "order_id", "left_semi"))
     ordered = (items.withColumn("product_id", _norm_product())
                .groupBy(*keys).agg(F.sum(zero_if_null("quantity")).alias("ordered_quantity")))
@@ -486,19 +490,30 @@ WHERE (actual_arrival_timestamp IS NULL OR actual_arrival_timestamp < TIMESTAMP
 """
 
 
+def row_fingerprint(df: DataFrame):
+    """A 96-bit fingerprint of a whole row: xxhash64 and murmur3 over every column and its null mask."""
+    cols = [F.col(c) for c in df.columns]
+    mask = F.array(*[F.col(c).isNull() for c in df.columns])
+    return F.struct(F.xxhash64(*cols, mask).alias("h1"), F.hash(mask, *cols).alias("h2"))
+
+
 def duplicate_keys(tables: dict[str, DataFrame],
                    keys: dict[str, tuple[str, ...]] = PRIMARY_KEYS) -> DataFrame:
     """Primary-key breaches per table, telling exact double loads (distinct_rows = 1) from conflicts.
 
-    Rows are first counted per complete row, then per key, so no group is ever
-    materialised: both steps are plain aggregations with map-side combining.
+    Rows are first counted per (key, row fingerprint), then per key, so no group is
+    ever materialised: both steps are plain aggregations with map-side combining.
+    The fingerprint (two independent hashes over every column plus its null mask,
+    96 bits) stands in for the complete row, so the shuffle carries a few bytes per
+    row instead of whole rows.
     """
     parts = []
     for name, key in keys.items():
         df = tables[name]
-        per_row = df.groupBy(*df.columns).agg(F.count("*").alias("n"))
         key_value = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
-        per_key = (per_row.groupBy(key_value.alias("key_value"))
+        per_row = (df.groupBy(key_value.alias("key_value"), row_fingerprint(df).alias("_row"))
+                   .agg(F.count("*").alias("n")))
+        per_key = (per_row.groupBy("key_value")
                    .agg(F.sum("n").alias("rows"), F.count("*").alias("distinct_rows"))
                    .filter(F.col("rows") > 1))
         parts.append(per_key.select(F.lit(name).alias("table_name"), "key_value",
@@ -526,15 +541,14 @@ def missing_value_counts(po_item: DataFrame, order_item: DataFrame) -> DataFrame
         F.count_if(F.col("material_type") == "direct").alias("po_direct_rows"),
         F.count_if((F.col("material_type") == "direct") & is_blank("product_id")).alias("po_product_missing"))
     oi = order_item.agg(F.count("*").alias("oi_rows"), F.count_if(is_blank("product_id")).alias("oi_missing"))
-    both = po.crossJoin(oi)
-    rows = F.inline(F.array(
+    po_rows = po.select(F.inline(F.array(
         F.struct(F.lit("po_item.material_id").alias("check_name"), F.col("po_rows").alias("rows_checked"),
                  F.col("po_material_missing").alias("missing_rows")),
         F.struct(F.lit("po_item.product_id").alias("check_name"), F.col("po_direct_rows").alias("rows_checked"),
-                 F.col("po_product_missing").alias("missing_rows")),
-        F.struct(F.lit("order_item.product_id").alias("check_name"), F.col("oi_rows").alias("rows_checked"),
-                 F.col("oi_missing").alias("missing_rows"))))
-    return both.select(rows).withColumn("missing_pct", pct("missing_rows", "rows_checked"))
+                 F.col("po_product_missing").alias("missing_rows")))))
+    oi_rows = oi.select(F.lit("order_item.product_id").alias("check_name"), F.col("oi_rows").alias("rows_checked"),
+                        F.col("oi_missing").alias("missing_rows"))
+    return po_rows.unionByName(oi_rows).withColumn("missing_pct", pct("missing_rows", "rows_checked"))
 
 
 MISSING_VALUE_COUNTS_SQL = """

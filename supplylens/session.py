@@ -20,6 +20,27 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tens of TB per run). Shuffles
+# start wide and adaptive execution coalesces them to ~256 MB partitions, so the
+# same jobs fit both small and very large inputs; scans read 512 MB splits; a
+# partition five times the median and above 512 MB counts as skewed and is split
+# (one dealer holds about a fifth of all orders). Spark's own broadcast threshold is
+# kept modest because the jobs broadcast reference tables explicitly after checking
+# their size. Streaming state lives in RocksDB so de-duplication state can exceed
+# executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "supplylens",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""

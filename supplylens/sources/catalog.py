@@ -7,6 +7,8 @@ no zone (``timestamp_ntz``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -147,18 +149,25 @@ NEVER_REPEATED: frozenset[str] = frozenset(
     {"product_master", "partner_master", "price_condition", "bom_line", "po_header", "inventory_monthly"})
 
 
-def drop_repeats(df: DataFrame, table: str) -> DataFrame:
+def drop_repeats(df: DataFrame, table: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Count exact repeated rows of ``table`` once.
 
-    Uses the table's copy key when it has one (the projection in ``df`` must keep
-    the key columns), else a distinct over every column of ``df``.
+    For a table with a copy key, ``df`` may be any projection that keeps the key:
+    rows equal in the key are copies, so a distinct over the projection is exact and
+    shuffles only the projected columns. Otherwise ``df`` must hold every column.
+
+    With ``cluster_by`` (columns of ``df``, e.g. the key of the next join), the rows
+    are hash-partitioned on them first: the distinct then runs within partitions, and
+    the following join or aggregation on those columns reuses the partitioning, so
+    the table is shuffled once instead of twice.
     """
     if table in NEVER_REPEATED:
         return df
     key = COPY_KEYS.get(table)
-    if key and all(k in df.columns for k in key):
-        return df.dropDuplicates(list(key))
-    missing = set(table_schema(table).fieldNames()) - set(df.columns)
-    if missing:
-        raise ValueError(f"{table}: exact repeats need every column; missing {sorted(missing)}")
+    if not (key and all(k in df.columns for k in key)):
+        missing = set(table_schema(table).fieldNames()) - set(df.columns)
+        if missing:
+            raise ValueError(f"{table}: exact repeats need every column; missing {sorted(missing)}")
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     return df.distinct()

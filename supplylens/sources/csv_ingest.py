@@ -152,3 +152,26 @@ def load_csv_folder(spark: SparkSession, files: Sequence[str],
         rep = (rep.join(all_counts, "file_name", "left")
                .select("file_name", "encoding", "status", F.coalesce("rows", "_rows").alias("rows"), "columns"))
     return frames, rep
+
+
+def read_csv_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Any headed CSV with inferred column types (for exploration; Bronze ingest declares types)."""
+    allow_charsets(spark, [encoding])
+    df = (spark.read.option("header", True).option("encoding", encoding).option("inferSchema", True)
+          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+    return df.toDF(*[c.lstrip(BYTE_ORDER_MARK).strip() for c in df.columns])
+
+
+def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the ``*.csv`` files directly in ``folder`` (a file-system listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.csv")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
+
+
+def load_csv_directory(spark: SparkSession, folder: str,
+                       encodings: Sequence[str] = ("UTF-8", "Shift_JIS")) -> tuple[dict[str, DataFrame], DataFrame]:
+    """``load_csv_folder`` over every ``*.csv`` file in ``folder``."""
+    return load_csv_folder(spark, list_csv_files(spark, folder), encodings)

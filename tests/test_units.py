@@ -281,3 +281,36 @@ def test_overlapping_validity_matches_all_pairs(spark):
             if ka < kb and b["valid_from"] <= (a["valid_to"] or big) and a["valid_from"] <= (b["valid_to"] or big):
                 want.append((a["price_condition_id"], b["price_condition_id"]))
     assert got == sorted(want)
+
+
+def test_price_calendar_is_gap_free_and_doubles_campaign_discounts(spark):
+    from supplylens.plans.price_master import build_price_calendar
+
+    pairs = spark.createDataFrame([("V1", "D1"), ("V1", "D2"), ("V2", "D1")], "product_id string, customer_id string")
+    base = spark.createDataFrame([("V1", Decimal("3000000")), ("V2", Decimal("4500000"))],
+                                 "product_id string, base_price decimal(18,2)")
+    terms = spark.createDataFrame([("D1", Decimal("0.05"), 2), ("D2", Decimal("0.08"), 1)],
+                                  "customer_id string, discount_rate decimal(9,6), minimum_order_quantity bigint")
+    # made-up campaigns: first month of a version, last month of a version, and mid-version
+    camps = spark.createDataFrame([("V1", "D1", D(2022, 1, 15)), ("V1", "D2", D(2023, 12, 1)),
+                                   ("V2", "D1", D(2024, 6, 3)), ("V2", "D1", D(2024, 9, 3))],
+                                  "product_id string, customer_id string, campaign_month date")
+    cal = build_price_calendar(pairs, base, terms, camps)
+    assert quality.inverted_validity(cal).count() == 0
+    assert quality.overlapping_validity(cal).count() == 0
+    rows = sorted(cal.collect(), key=lambda r: (r.product_id, r.customer_id, r.valid_from))
+    for key in {(r.product_id, r.customer_id) for r in rows}:
+        spans = [(r.valid_from, r.valid_to) for r in rows if (r.product_id, r.customer_id) == key]
+        assert spans[0][0] == D(2022, 1, 1) and spans[-1][1] == D(2025, 12, 31)
+        for (_, a_to), (b_from, _) in zip(spans, spans[1:]):
+            assert b_from == a_to + dt.timedelta(days=1), key
+    promo = [r for r in rows if r.price_type == "promotional"]
+    assert {(r.product_id, r.customer_id, r.valid_from) for r in promo} == {
+        ("V1", "D1", D(2022, 1, 1)), ("V1", "D2", D(2023, 12, 1)), ("V2", "D1", D(2024, 6, 1))}
+    v1d1 = [r for r in rows if (r.product_id, r.customer_id) == ("V1", "D1")]
+    assert v1d1[0].discount_rate == Decimal("0.100000") and v1d1[1].discount_rate == Decimal("0.050000")
+    unrounded = Decimal("3000000") / Decimal("1.03") ** 3
+    assert v1d1[0].list_price_ex_tax == int(unrounded)
+    assert v1d1[0].selling_price_ex_tax == int(unrounded * Decimal("0.9"))
+    ids = cal.withColumn("expected", condition_id("product_id", "customer_id", "valid_from"))
+    assert ids.filter(F.col("expected") != F.col("price_condition_id")).count() == 0

@@ -507,6 +507,42 @@ def derive_direct_purchase_orders(lines: DataFrame, bom_line: DataFrame, existin
         material_category("component_product_id").alias("material_category"))
 
 
+def direct_po_tables(purchase_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(po_header rows, po_item rows) for single-line direct POs from ``derive_direct_purchase_orders``.
+
+    Amounts stay NULL until the supplier prices the order.
+    """
+    head_values = {
+        "purchase_order_id": F.col("purchase_order_id"), "order_date": F.col("order_date"),
+        "expected_delivery_date": F.col("expected_delivery_date"), "supplier_id": F.col("supplier_id"),
+        "payment_date": F.col("payment_due_date"), "order_status": F.lit("ordered"),
+    }
+    line_values = {
+        "purchase_order_id": F.col("purchase_order_id"), "line_number": F.lit(1),
+        "material_id": F.col("material_id"), "material_category": F.col("material_category"),
+        "material_type": F.col("material_type"), "product_id": F.col("product_id"), "quantity": F.col("quantity"),
+        "receiving_status": F.lit("pending"),
+    }
+    heads = purchase_orders.select(*[head_values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                     for f in table_schema("po_header").fields])
+    lines = purchase_orders.select(*[line_values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                     for f in table_schema("po_item").fields])
+    return heads, lines
+
+
+def append_purchase_orders(spark, po_header_path: str, po_item_path: str, headers: DataFrame,
+                           lines: DataFrame) -> tuple[int, int]:
+    """Append new purchase-order headers and lines; rows whose key already exists are skipped.
+
+    Returns (headers appended, lines appended). Running it again appends nothing.
+    """
+    from supplylens.sources.sinks import append_new_rows
+
+    n_heads = append_new_rows(spark, po_header_path, headers, ["purchase_order_id"])
+    n_lines = append_new_rows(spark, po_item_path, lines, ["purchase_order_id", "line_number"])
+    return n_heads, n_lines
+
+
 def rescale_po_amounts(po_item: DataFrame, factor: float = 3, product_factors: DataFrame | None = None) -> DataFrame:
     """Multiply the eight money columns by a factor, each truncated to whole yen on its own.
 

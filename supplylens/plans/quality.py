@@ -174,6 +174,17 @@ def reconciliation_checks(order_header: DataFrame, order_item: DataFrame,
     }
 
 
+def write_reconciliation(order_header: DataFrame, order_item: DataFrame, shipment_item: DataFrame,
+                         out_dir: str) -> DataFrame:
+    """Write one violation table per check and the summary under ``out_dir``; returns the summary."""
+    root = out_dir.rstrip("/")
+    for name, df in reconciliation_checks(order_header, order_item, shipment_item).items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    summary = order_shipment_reconciliation(order_header, order_item, shipment_item)
+    summary.coalesce(1).write.mode("overwrite").parquet(f"{root}/summary")
+    return summary.sparkSession.read.parquet(f"{root}/summary")
+
+
 def order_shipment_reconciliation(order_header: DataFrame, order_item: DataFrame,
                                   shipment_item: DataFrame) -> DataFrame:
     """Four order/shipment checks and an overall verdict: checked, failed, pass rate, passed."""

@@ -103,16 +103,21 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
 
 
+_SCHEMAS: dict[str, StructType] = {}
+
+
 def table_schema(name: str) -> StructType:
     """The declared ``StructType`` of a source table."""
-    return StructType.fromDDL(TABLE_DDL[name])
+    if name not in _SCHEMAS:
+        _SCHEMAS[name] = StructType.fromDDL(TABLE_DDL[name])
+    return _SCHEMAS[name]
 
 
 class SourceTables:
     """Lazy, typed access to the source tables stored as ``<root>/<table>.parquet``.
 
-    Reads bind columns by name and select the declared columns in declared order,
-    so Parquet column pruning and filter pushdown still apply downstream.
+    Reads use the declared schema, so no inference pass touches the files; columns
+    bind by name, and Parquet column pruning and filter pushdown apply downstream.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
@@ -124,9 +129,8 @@ class SourceTables:
         return f"{self.root}/{name}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
-        schema = table_schema(name)
-        df = self.spark.read.format(self.fmt).load(self.path(name))
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        """The table read with its declared schema (columns bound by name; no schema inference pass)."""
+        return self.spark.read.schema(table_schema(name)).format(self.fmt).load(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_DDL:

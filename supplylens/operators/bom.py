@@ -59,7 +59,7 @@ def flatten_bom(bom_line: DataFrame) -> DataFrame:
                             F.col("component_quantity_per").cast("decimal(38,12)").alias("per"))
     parents = edges.select(F.col("product_id").alias("component_product_id"), "site_id").distinct()
     max_depth = parents.count() + 1
-    parents = F.broadcast(parents.withColumn("_has_children", F.lit(True)))
+    parents = broadcast_if_bounded(parents.withColumn("_has_children", F.lit(True)), BOM_BROADCAST_ROWS)
     frontier = edges
     leaves = None
     for _ in range(max_depth + 1):

@@ -102,7 +102,7 @@ def normalize_bom_names(bom_line: DataFrame, product_master: DataFrame,
     any white space including the ideographic space (U+3000); the comparison is
     case-insensitive.
     """
-    words = F.split(F.trim(F.regexp_replace(F.col("product_name"), r"[\s　]+", " ")), " ", 2)
+    words = F.split(F.trim(F.regexp_replace(F.col("product_name"), r"[\s\p{Z}]+", " ")), " ", 2)
     models = broadcast_if_bounded(product_master.select(
         "product_id", F.when(F.size(words) > 0, words[0]).alias("_model"), F.col("product_id").alias("_code")))
     cleaned = F.replace(F.col("bom_name"), F.lit(phrase), F.lit(""))

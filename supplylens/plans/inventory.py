@@ -68,6 +68,21 @@ def roll_inventory(order_header: DataFrame, order_item: DataFrame, shrink: int =
     return rolled.select("product_id", "location_id", "year_month", "demand", "stock")
 
 
+# Month by month, as the carry-over rule states it (a recursive query), for comparison.
+ROLL_INVENTORY_SQL = "WITH RECURSIVE " + f"""
+dense AS ({MONTHLY_DEMAND_DENSE_SQL}),
+idx AS (SELECT *, row_number() OVER (PARTITION BY product_id, location_id ORDER BY year_month) AS i FROM dense),
+rec(product_id, location_id, i, year_month, demand, stock) AS (
+  SELECT product_id, location_id, i, year_month, units, CASE WHEN units > 0 THEN units ELSE 0 END FROM idx WHERE i = 1
+  UNION ALL
+  SELECT n.product_id, n.location_id, n.i, n.year_month, n.units,
+         CASE WHEN n.units > 0 THEN greatest(r.stock - n.units, n.units) ELSE greatest(r.stock - n.units - 1, 0) END
+  FROM rec r JOIN idx n ON n.product_id = r.product_id AND n.location_id IS NOT DISTINCT FROM r.location_id
+   AND n.i = r.i + 1)
+SELECT product_id, location_id, year_month, CAST(demand AS BIGINT) AS demand, CAST(stock AS BIGINT) AS stock FROM rec
+"""
+
+
 def stock_by_month(inventory_monthly: DataFrame) -> DataFrame:
     """Stock per (vehicle, location, month), summed over statuses with NULL as 0."""
     return (inventory_monthly.groupBy(*_KEYS)

@@ -487,6 +487,32 @@ def clone_purchase_orders(po_header: DataFrame, po_item: DataFrame, day_shift: i
     return clone_lines, clone_headers
 
 
+# Clone lines with day_shift 6 and both factors 1.0.
+CLONE_PURCHASE_ORDERS_SQL = """
+WITH src AS (SELECT purchase_order_id, order_date FROM po_header h
+             WHERE EXISTS (SELECT 1 FROM po_item i WHERE i.purchase_order_id = h.purchase_order_id
+                                                     AND i.material_type = 'indirect')),
+suffix AS (SELECT regexp_extract(purchase_order_id, '([^-]*)$', 1) AS s FROM po_header),
+m AS (SELECT COALESCE(MAX(CAST(s AS DECIMAL(38,0))) FILTER (WHERE regexp_full_match(s, '[0-9]+')), 0) AS mx
+      FROM suffix),
+ids AS (SELECT s.purchase_order_id AS src_id, s.order_date,
+               'PO-' || printf('%09d', CAST(m.mx AS BIGINT) + row_number() OVER (ORDER BY s.purchase_order_id)) AS new_id
+        FROM src s, m),
+l AS (SELECT i.*, ids.new_id, ids.src_id, ids.order_date AS h_date,
+             greatest(1, CAST(trunc(i.quantity * 1.0) AS BIGINT)) AS q,
+             CAST(trunc(i.unit_price_ex_tax * 1.0) AS DECIMAL(18,2)) AS p
+      FROM (SELECT DISTINCT * FROM po_item) i JOIN ids ON i.purchase_order_id = ids.src_id),
+a AS (SELECT *, CAST(q * p AS DECIMAL(38,2)) AS sub FROM l),
+b AS (SELECT *, CAST(trunc(sub * line_tax_rate) AS DECIMAL(38,2)) AS tax FROM a)
+SELECT src_id AS source_purchase_order_id, new_id AS purchase_order_id, line_number, h_date + 6 AS order_date,
+       q AS quantity, p AS unit_price_ex_tax, CAST(sub AS DECIMAL(18,2)) AS line_subtotal_ex_tax,
+       CAST(tax AS DECIMAL(18,2)) AS line_tax_amount,
+       CAST(sub + tax + COALESCE(line_shipping_fee_incl_tax, 0) - COALESCE(line_discount_incl_tax, 0) AS DECIMAL(18,2))
+         AS line_total_incl_tax
+FROM b
+"""
+
+
 def derive_direct_purchase_orders(lines: DataFrame, bom_line: DataFrame, existing_po_ids: DataFrame) -> DataFrame:
     """One single-line direct PO per positive component requirement of the sales lines.
 

@@ -115,6 +115,19 @@ def normalize_bom_names(bom_line: DataFrame, product_master: DataFrame,
                          .alias("normalized_name"))
 
 
+NORMALIZE_BOM_NAMES_SQL = f"""
+WITH m AS (SELECT product_id,
+                  split_part(trim(regexp_replace(product_name, '[\\s\\p{{Z}}]+', ' ', 'g')), ' ', 1) AS model
+           FROM product_master),
+b AS (SELECT l.bom_id, l.bom_name, replace(l.bom_name, '{GENUINE_PARTS_PHRASE}', '') AS clean, m.model, m.product_id AS code
+      FROM bom_line l LEFT JOIN m ON l.product_id = m.product_id)
+SELECT bom_id, bom_name,
+       CASE WHEN model IS NOT NULL AND length(model) > 0 AND lower(left(clean, length(model))) = lower(model)
+            THEN code || substr(clean, length(model) + 1) ELSE clean END AS normalized_name
+FROM b
+"""
+
+
 def extend_bom_kits(bom_line: DataFrame, product_master: DataFrame,
                     kits: tuple[tuple[str, str, str], ...] | None = None) -> DataFrame:
     """Add each vehicle's interior and suspension kit at its first plant.

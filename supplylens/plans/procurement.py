@@ -13,7 +13,7 @@ from supplylens.operators.facts import MONEY, po_lines
 from supplylens.operators.lines import broadcast_if_bounded
 from supplylens.operators.windows import continue_sequence
 from supplylens.plans.quality import expected_line_amounts
-from supplylens.plans.sql_common import PO_LINES_CTE, with_ctes
+from supplylens.plans.sql_common import LINES_CTE, PO_LINES_CTE, with_ctes
 from supplylens.sources.catalog import drop_repeats, table_schema
 
 # Category of a direct material by its id prefix; first match wins, else "Other Parts".
@@ -513,6 +513,25 @@ FROM b
 """
 
 
+DERIVE_DIRECT_PURCHASE_ORDERS_SQL = with_ctes(LINES_CTE, f"""
+req AS (SELECT l.order_id, l.line_number, l.product_id, l.order_timestamp, b.bom_id, b.component_product_id,
+               b.supplier_id, CAST(trunc(l.quantity * b.component_quantity_per) AS BIGINT) AS q
+        FROM lines l JOIN bom_line b ON b.product_id = l.product_id AND b.site_id = l.location_id),
+pos AS (SELECT * FROM req WHERE q > 0),
+suffix AS (SELECT regexp_extract(purchase_order_id, '([^-]*)$', 1) AS s FROM po_header),
+m AS (SELECT COALESCE(MAX(CAST(s AS DECIMAL(38,0))) FILTER (WHERE regexp_full_match(s, '[0-9]+')), 0) AS mx
+      FROM suffix)""") + f"""
+SELECT 'PO-' || printf('%09d', CAST(m.mx AS BIGINT) + row_number() OVER (
+          ORDER BY order_id, line_number, bom_id, q, product_id, component_product_id, order_timestamp))
+         AS purchase_order_id,
+       order_id, line_number, bom_id, component_product_id AS material_id, product_id, supplier_id, q AS quantity,
+       CAST(order_timestamp AS DATE) AS order_date, CAST(order_timestamp AS DATE) + 7 AS expected_delivery_date,
+       CAST(order_timestamp AS DATE) + 37 AS payment_due_date, 'direct' AS material_type,
+       {_prefix_case_sql('component_product_id')} AS material_category
+FROM pos, m
+"""
+
+
 def derive_direct_purchase_orders(lines: DataFrame, bom_line: DataFrame, existing_po_ids: DataFrame) -> DataFrame:
     """One single-line direct PO per positive component requirement of the sales lines.
 

@@ -455,6 +455,17 @@ def sufficiency_by_product_site(spark: SparkSession, source_dir: str) -> DataFra
     return inventory.sufficiency_by_product_site(t.order_header, t.order_item, t.inventory_monthly)
 
 
+def inventory_sufficiency_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return inventory.sufficiency_rate(
+        inventory.inventory_sufficiency_report(t.order_header, t.order_item, t.inventory_monthly))
+
+
+def lines_without_bom(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return bom.lines_without_bom_count(t.order_header, t.order_item, t.bom_line)
+
+
 def days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return inventory.days_of_cover(t.order_header, t.order_item, t.inventory_monthly)

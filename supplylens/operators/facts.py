@@ -33,7 +33,7 @@ def po_lines(po_header: DataFrame, po_item: DataFrame, columns: list[str],
     item = drop_repeats(po_item.select("purchase_order_id", "line_number", *[c for c in columns
                                                                             if c not in ("purchase_order_id",
                                                                                          "line_number")]),
-                        "po_item", cluster_by=["purchase_order_id"])
+                        "po_item")
     header = po_header.select("purchase_order_id", *header_columns)
     return item.join(header, "purchase_order_id", "inner")
 

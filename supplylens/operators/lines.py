@@ -44,10 +44,9 @@ def order_lines(order_header: DataFrame, order_item: DataFrame) -> DataFrame:
     ``(order_id, line_number)`` are all kept.
     """
     header = drop_repeats(order_header.select("order_id", "order_timestamp", "location_id", "customer_id"),
-                          "order_header", cluster_by=["order_id"])
+                          "order_header")
     item = drop_repeats(order_item.select("order_id", "line_number", "product_id", "quantity",
-                                          "promised_delivery_date", "pricing_date"), "order_item",
-                        cluster_by=["order_id"])
+                                          "promised_delivery_date", "pricing_date"), "order_item")
     return (item.join(header, "order_id", "inner")
             .withColumn("year_month", year_month("order_timestamp"))
             .select("order_id", "line_number", "product_id", "quantity", "promised_delivery_date",

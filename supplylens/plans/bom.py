@@ -24,6 +24,11 @@ def lines_without_bom_count(order_header: DataFrame, order_item: DataFrame, bom_
     return missing.agg(F.count("*").alias("lines_without_bom"))
 
 
+LINES_WITHOUT_BOM_SQL = with_ctes(LINES_CTE) + """
+SELECT COUNT(*) AS lines_without_bom FROM lines l
+WHERE NOT EXISTS (SELECT 1 FROM bom_line b WHERE b.product_id = l.product_id AND b.site_id = l.location_id)
+"""
+
 EXPLODE_BOM_SQL = with_ctes(LINES_CTE) + """
 SELECT l.order_id, l.line_number, l.product_id, b.site_id, b.bom_id, b.component_product_id,
        CAST(trunc(l.quantity * b.component_quantity_per) AS BIGINT) AS required_quantity

@@ -134,6 +134,14 @@ def sufficiency_rate(report: DataFrame) -> DataFrame:
                       ).withColumn("sufficiency_rate", ratio("sufficient", "rows"))
 
 
+SUFFICIENCY_RATE_SQL = _SUFF_CTE + """
+SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE status = 'sufficient') AS sufficient,
+       CASE WHEN COUNT(*) <> 0 THEN round(CAST(COUNT(*) FILTER (WHERE status = 'sufficient') AS DOUBLE) / COUNT(*), 6)
+       END AS sufficiency_rate
+FROM r
+"""
+
+
 def sufficiency_by_product_site(order_header: DataFrame, order_item: DataFrame,
                                 inventory_monthly: DataFrame) -> DataFrame:
     """Per vehicle and location: months tested, months sufficient, rate (no data counts as short)."""

@@ -371,11 +371,14 @@ WHERE h.order_subtotal_ex_tax IS DISTINCT FROM r.order_subtotal_ex_tax OR h.tax_
 def push_charges_to_last_line(po_header: DataFrame, po_item: DataFrame) -> DataFrame:
     """Put each PO's shipping fee and discount on its last line(s), zero on the others.
 
-    The window runs per purchase order on rows already partitioned by the join.
+    The last line number per PO is an aggregation with a map-side phase, joined back
+    on the PO id, so even a PO with a huge number of lines is never gathered into
+    one task.
     """
     lines = po_lines(po_header, po_item, [], ("shipping_fee_ex_tax", "discount_amount_incl_tax"))
-    last = F.max("line_number").over(Window.partitionBy("purchase_order_id"))
-    is_last = F.col("line_number") == last
+    last_lines = lines.groupBy("purchase_order_id").agg(F.max("line_number").alias("_last"))
+    lines = lines.join(last_lines, "purchase_order_id")
+    is_last = F.col("line_number") == F.col("_last")
     zero = F.lit(0).cast("decimal(18,2)")
     return lines.select(
         "purchase_order_id", "line_number",

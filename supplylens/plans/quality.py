@@ -54,10 +54,7 @@ WHERE NOT EXISTS (SELECT 1 FROM shipment_item s WHERE s.order_id = h.order_id)
 
 
 def _shipped_quantities(shipment_item: DataFrame, keys: list[str]) -> DataFrame:
-    # Both sides are clustered on order_id, so de-duplication, the per-key sums and
-    # the comparison join all reuse one shuffle of each table.
-    ships = (drop_repeats(shipment_item, "shipment_item", cluster_by=["order_id"])
-             .withColumn("product_id", _norm_product()))
+    ships = drop_repeats(shipment_item, "shipment_item").withColumn("product_id", _norm_product())
     return ships.groupBy(*keys).agg(F.sum("quantity").alias("shipped_quantity"))
 
 
@@ -71,7 +68,7 @@ def _compare(ordered: DataFrame, shipped: DataFrame, keys: list[str]) -> DataFra
 def reconcile_line_quantities(order_item: DataFrame, shipment_item: DataFrame) -> DataFrame:
     """Ordered against shipped quantity per (order, line, product); shipped absent = 0."""
     keys = ["order_id", "line_number", "product_id"]
-    ordered = (drop_repeats(order_item, "order_item", cluster_by=["order_id"])
+    ordered = (drop_repeats(order_item, "order_item")
                .withColumn("product_id", _norm_product())
                .groupBy(*keys).agg(F.sum(zero_if_null("quantity")).alias("ordered_quantity")))
     return _compare(ordered, _shipped_quantities(shipment_item, keys), keys)
@@ -94,7 +91,7 @@ def reconcile_product_quantities(order_header: DataFrame, order_item: DataFrame,
                                  shipment_item: DataFrame) -> DataFrame:
     """Ordered against shipped quantity per (order, product), for orders with a header."""
     keys = ["order_id", "product_id"]
-    items = (drop_repeats(order_item, "order_item", cluster_by=["order_id"])
+    items = (drop_repeats(order_item, "order_item")
              .join(order_header.select("order_id"), "order_id", "left_semi"))
     ordered = (items.withColumn("product_id", _norm_product())
                .groupBy(*keys).agg(F.sum(zero_if_null("quantity")).alias("ordered_quantity")))

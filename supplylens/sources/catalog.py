@@ -7,8 +7,6 @@ no zone (``timestamp_ntz``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -153,17 +151,18 @@ NEVER_REPEATED: frozenset[str] = frozenset(
     {"product_master", "partner_master", "price_condition", "bom_line", "po_header", "inventory_monthly"})
 
 
-def drop_repeats(df: DataFrame, table: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+def drop_repeats(df: DataFrame, table: str) -> DataFrame:
     """Count exact repeated rows of ``table`` once.
 
     For a table with a copy key, ``df`` may be any projection that keeps the key:
     rows equal in the key are copies, so a distinct over the projection is exact and
     shuffles only the projected columns. Otherwise ``df`` must hold every column.
 
-    With ``cluster_by`` (columns of ``df``, e.g. the key of the next join), the rows
-    are hash-partitioned on them first: the distinct then runs within partitions, and
-    the following join or aggregation on those columns reuses the partitioning, so
-    the table is shuffled once instead of twice.
+    The distinct is a hash aggregation with a map-side phase, so copies collapse
+    inside each input task before anything is shuffled: even a row repeated a
+    billion times sends at most one copy per task across the network. (Partitioning
+    on the next join key first would save a shuffle but would send every copy of a
+    hot key to one task.)
     """
     if table in NEVER_REPEATED:
         return df
@@ -172,6 +171,4 @@ def drop_repeats(df: DataFrame, table: str, cluster_by: Sequence[str] = ()) -> D
         missing = set(table_schema(table).fieldNames()) - set(df.columns)
         if missing:
             raise ValueError(f"{table}: exact repeats need every column; missing {sorted(missing)}")
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     return df.distinct()

@@ -418,11 +418,6 @@ def normalize_bom_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return bom.normalize_bom_names(t.bom_line, t.product_master)
 
 
-def extend_bom_kits(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _t(spark, source_dir)
-    return bom.extend_bom_kits(t.bom_line, t.product_master)
-
-
 # --------------------------------------------------------------------------- demand and stock
 
 def monthly_demand(spark: SparkSession, source_dir: str) -> DataFrame:

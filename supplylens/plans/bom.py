@@ -133,47 +133,47 @@ FROM b
 """
 
 
-def extend_bom_kits(bom_line: DataFrame, product_master: DataFrame,
-                    kits: tuple[tuple[str, str, str], ...] | None = None) -> DataFrame:
-    """Add each vehicle's interior and suspension kit at its first plant.
-
-    ``kits`` is (component prefix, kit label, process suffix). For every vehicle
-    with a bill of materials, its lowest site gets one new line per kit whose
-    component is the vehicle's first part with that prefix (when it has one), with
-    new ids continuing the BOM numbering, a generated name and process id.
+# Kit class fitted to each body type (the hierarchy's second segment).
+BODY_KIT_CLASS: dict[str, str] = {
+    "hatch": "compact", "coupe": "compact", "van": "minivan", "wagon": "minivan", "suv": "suv",
+    "sedan": "premium",
+}
+KIT_PROCESS = "ASM"
+
+
+def extend_bom_kits(bom_line: DataFrame, product_master: DataFrame, kit_parts: DataFrame,
+                    body_kit_class: dict[str, str] | None = None) -> DataFrame:
+    """Add each vehicle's interior and suspension kit lines at its first plant.
+
+    ``kit_parts`` lists, per kit class, the parts of its kits: kit_class, part_id,
+    quantity, uom. A vehicle's kit class comes from its body type; its first plant
+    and name come from its first BOM row (smallest id) and its product name. New
+    lines get ids ``BOM-<vehicle>-<site>-<n>`` continuing the largest numeric id
+    suffix of the BOM, names ``<vehicle name> 組立工程 - <part name>`` and process
+    ids ``PROC-<vehicle>-ASM-<site>``.
     """
-    kits = kits or KIT_DEFINITIONS
-    vehicles = product_master.filter(F.col("item_group") == "finished_vehicle").select("product_id", "product_name")
-    first_site = (bom_line.join(vehicles.select("product_id"), "product_id", "left_semi")
-                  .groupBy("product_id").agg(F.min("site_id").alias("site_id")))
-    kit_rows = F.array(*[F.struct(F.lit(p).alias("prefix"), F.lit(label).alias("label"),
-                                  F.lit(proc).alias("proc")) for p, label, proc in kits])
-    wanted = first_site.select("product_id", "site_id", F.explode(kit_rows).alias("kit"))
-    parts = (product_master.filter(F.col("item_group") == "component").select(F.col("product_id").alias("part"))
-             .withColumn("_prefix", F.concat(F.substring_index("part", "-", 1), F.lit("-"))))
-    parts = broadcast_if_bounded(parts.groupBy("_prefix").agg(F.min("part").alias("component_product_id")))
-    rows = (wanted.join(parts, wanted["kit.prefix"] == parts["_prefix"])
-            .join(vehicles, "product_id")
-            .select("product_id", "site_id", "component_product_id", "kit", "product_name"))
-    numbered = continue_sequence(bom_line.select("bom_id"), "bom_id", rows,
-                                 ["product_id", "site_id", "component_product_id"], prefix="BOM-KIT-", width=5,
-                                 name="bom_id")
+    classes = body_kit_class if body_kit_class is not None else BODY_KIT_CLASS
+    body = F.lower(F.trim(F.element_at(F.split(F.col("item_hierarchy"), "/"), 2)))
+    kit_class = F.try_element_at(F.create_map(*[x for k, v in classes.items() for x in (F.lit(k), F.lit(v))]), body)
+    vehicles = (product_master.filter(F.col("item_group") == "finished_vehicle")
+                .select("product_id", F.trim("product_name").alias("vehicle_name"), kit_class.alias("kit_class")))
+    first = bom_line.groupBy("product_id").agg(F.min_by("site_id", "bom_id").alias("site_id"))
+    names = broadcast_if_bounded(product_master.select(F.col("product_id").alias("part_id"),
+                                                       F.trim("product_name").alias("part_name")))
+    rows = (first.join(vehicles, "product_id").join(kit_parts, "kit_class").join(names, "part_id", "left")
+            .select("product_id", "site_id", "vehicle_name", "part_id", "part_name", "quantity", "uom"))
+    numbered = continue_sequence(bom_line.select("bom_id"), "bom_id", rows, ["product_id", "site_id", "part_id"],
+                                 prefix="", width=3, name="_n")
     schema = table_schema("bom_line")
     values = {
-        "bom_id": F.col("bom_id"),
-        "bom_name": F.concat_ws(" ", F.col("product_name"), F.col("kit.label")),
+        "bom_id": F.concat_ws("-", F.lit("BOM"), F.col("product_id"), F.col("site_id"), F.col("_n")),
+        "bom_name": F.concat(F.coalesce(F.col("vehicle_name"), F.col("product_id")), F.lit(" 組立工程 - "),
+                             F.coalesce(F.col("part_name"), F.col("part_id"))),
         "product_id": F.col("product_id"), "site_id": F.col("site_id"),
-        "production_process_id": F.concat_ws("-", F.lit("PRC"), F.col("site_id"), F.col("kit.proc")),
-        "component_product_id": F.col("component_product_id"),
-        "component_quantity_per": F.lit(1), "component_quantity_uom": F.lit("SET"),
-        "component_category": F.col("kit.label"), "is_critical": F.lit("N"),
+        "production_process_id": F.concat_ws("-", F.lit("PROC"), F.col("product_id"), F.lit(KIT_PROCESS),
+                                             F.col("site_id")),
+        "component_product_id": F.col("part_id"), "component_quantity_per": F.col("quantity"),
+        "component_quantity_uom": F.col("uom"),
     }
     return numbered.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-
-# Kits added to every vehicle's bill: component id prefix, kit label, process suffix.
-KIT_DEFINITIONS: tuple[tuple[str, str, str], ...] = (
-    ("INT-", "Interior Kit", "INT"),
-    ("SUS-", "Suspension Kit", "SUS"),
-)
-

@@ -314,3 +314,21 @@ def test_price_calendar_is_gap_free_and_doubles_campaign_discounts(spark):
     assert v1d1[0].selling_price_ex_tax == int(unrounded * Decimal("0.9"))
     ids = cal.withColumn("expected", condition_id("product_id", "customer_id", "valid_from"))
     assert ids.filter(F.col("expected") != F.col("price_condition_id")).count() == 0
+
+
+def test_extend_bom_kits_adds_kit_lines_at_the_first_plant(spark):
+    products = _full(spark, "product_master", [
+        dict(product_id="V1", product_name="Aurel SUV", item_group="finished_vehicle", item_hierarchy="vehicle/suv/ev"),
+        dict(product_id="V2", product_name="Brisa", item_group="finished_vehicle", item_hierarchy="vehicle/van/ice"),
+        dict(product_id="INT-1", product_name="Seat", item_group="component"),
+        dict(product_id="SUS-1", product_name="Damper", item_group="component")])
+    lines = _full(spark, "bom_line", [
+        dict(bom_id="BOM-V1-P02-007", bom_name="x", product_id="V1", site_id="P02", component_product_id="ENG-1"),
+        dict(bom_id="BOM-V1-P01-009", bom_name="x", product_id="V1", site_id="P01", component_product_id="ENG-1"),
+        dict(bom_id="BOM-V2-P03-003", bom_name="x", product_id="V2", site_id="P03", component_product_id="ENG-1")])
+    kits = spark.createDataFrame([("suv", "INT-1", Decimal(1), "EA"), ("suv", "SUS-1", Decimal(2), "EA")],
+                                 "kit_class string, part_id string, quantity decimal(18,4), uom string")
+    got = sorted((r.bom_id, r.bom_name, r.site_id, r.production_process_id, r.component_product_id)
+                 for r in bom.extend_bom_kits(lines, products, kits).collect())
+    assert got == [("BOM-V1-P01-010", "Aurel SUV 組立工程 - Seat", "P01", "PROC-V1-ASM-P01", "INT-1"),
+                   ("BOM-V1-P01-011", "Aurel SUV 組立工程 - Damper", "P01", "PROC-V1-ASM-P01", "SUS-1")]

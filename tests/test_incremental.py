@@ -106,6 +106,12 @@ def test_keyed_log_ignores_uncommitted_batches(spark, tmp_path):
     # an interrupted batch: data written, no commit marker
     spark.createDataFrame([("a", 99)], "k string, v int").write.parquet(f"{tmp_path}/log/data/batch=2")
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 5), ("b", 2)]
+    assert log.compact(spark) == 1
+    log.write_batch(spark.createDataFrame([("c", 7)], "k string, v int"), 3)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 5), ("b", 2), ("c", 7)]
+    log.write_batch(spark.createDataFrame([("a", 6)], "k string, v int"), 4)
+    assert log.compact(spark) == 4
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 6), ("b", 2), ("c", 7)]
 
 
 def test_replace_table_keeps_original_when_the_rewrite_fails(spark, sf_dir, tmp_path):

@@ -32,16 +32,23 @@ def _money(c):
     return zero_if_null(c).cast(MONEY)
 
 
+def _priced(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
+            priced: DataFrame | None) -> DataFrame:
+    """Priced sales lines: ``priced`` when a caller already built them (e.g. once per Gold refresh)."""
+    return priced if priced is not None else priced_order_lines(order_header, order_item, price_condition)
+
+
 # --------------------------------------------------------------------------- margins
 
 def gross_margin_by_product(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
-                            po_header: DataFrame, po_item: DataFrame, product_master: DataFrame) -> DataFrame:
+                            po_header: DataFrame, po_item: DataFrame, product_master: DataFrame,
+                            priced: DataFrame | None = None) -> DataFrame:
     """Monthly revenue and gross margin rate per vehicle.
 
     One row per product and month with sales lines or direct spend; a missing side
     counts 0. gross_margin_rate = (revenue - direct spend) / revenue.
     """
-    revenue = (priced_order_lines(order_header, order_item, price_condition)
+    revenue = (_priced(order_header, order_item, price_condition, priced)
                .groupBy("product_id", "year_month").agg(F.sum("revenue").alias("revenue")))
     spend = material_spend(po_header, po_item, "direct", by_product=True)
     both = revenue.join(spend, ["product_id", "year_month"], "full_outer")
@@ -77,33 +84,33 @@ def _revenue_share(priced: DataFrame, flags: DataFrame, flag: str, keys: list[st
 
 
 def ev_sales_share(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
-                   product_master: DataFrame) -> DataFrame:
+                   product_master: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """Monthly share of revenue from electric vehicles (detail category EV)."""
-    priced = priced_order_lines(order_header, order_item, price_condition)
+    priced = _priced(order_header, order_item, price_condition, priced)
     return _revenue_share(priced, product_flags(product_master), "is_ev", ["year_month"], "ev_revenue",
                           "ev_sales_share")
 
 
 def ev_sales_share_by_area(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
-                           product_master: DataFrame) -> DataFrame:
+                           product_master: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """Monthly EV revenue share per fulfilling location (NULL location is its own group)."""
-    priced = priced_order_lines(order_header, order_item, price_condition)
+    priced = _priced(order_header, order_item, price_condition, priced)
     return _revenue_share(priced, product_flags(product_master), "is_ev", ["year_month", "location_id"],
                           "ev_revenue", "ev_sales_share")
 
 
 def safety_adoption_rate(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
-                         product_master: DataFrame) -> DataFrame:
+                         product_master: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """Monthly share of revenue from vehicles whose hierarchy ends in ``/adas``."""
-    priced = priced_order_lines(order_header, order_item, price_condition)
+    priced = _priced(order_header, order_item, price_condition, priced)
     return _revenue_share(priced, product_flags(product_master), "is_adas", ["year_month"],
                           "safety_equipped_revenue", "safety_equipment_adoption_rate")
 
 
 def safety_adoption_rate_by_area(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
-                                 product_master: DataFrame) -> DataFrame:
+                                 product_master: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """Monthly safety-equipment revenue share per fulfilling location."""
-    priced = priced_order_lines(order_header, order_item, price_condition)
+    priced = _priced(order_header, order_item, price_condition, priced)
     return _revenue_share(priced, product_flags(product_master), "is_adas", ["year_month", "location_id"],
                           "safety_equipped_revenue", "safety_equipment_adoption_rate")
 
@@ -228,14 +235,15 @@ def monthly_operating_expenses(po_header: DataFrame, po_item: DataFrame, payroll
 
 
 def monthly_ebitda(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
-                   po_header: DataFrame, po_item: DataFrame, payroll_record: DataFrame) -> DataFrame:
+                   po_header: DataFrame, po_item: DataFrame, payroll_record: DataFrame,
+                   priced: DataFrame | None = None) -> DataFrame:
     """Monthly revenue, gross margin, operating expenses and EBITDA for the company.
 
     Signed monthly amounts from the three sources are unioned and summed in one
     aggregation, so a month present in any source gets a row, with 0 elsewhere.
     """
     zero = F.lit(0).cast(MONEY)
-    revenue = (priced_order_lines(order_header, order_item, price_condition)
+    revenue = (_priced(order_header, order_item, price_condition, priced)
                .select("year_month", F.col("revenue").cast(MONEY).alias("revenue"), zero.alias("direct"),
                        zero.alias("opex")))
     direct = material_spend(po_header, po_item, "direct").select(
@@ -274,13 +282,13 @@ FROM mon
 
 def ebitda_by_product(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
                       po_header: DataFrame, po_item: DataFrame, payroll_record: DataFrame,
-                      product_master: DataFrame) -> DataFrame:
+                      product_master: DataFrame, priced: DataFrame | None = None) -> DataFrame:
     """Monthly EBITDA per vehicle, operating expenses allocated by revenue share.
 
     A month with zero total revenue but with expenses gets one extra row with a NULL
     product holding all of them, so the months still sum to the company figure.
     """
-    revenue = (priced_order_lines(order_header, order_item, price_condition)
+    revenue = (_priced(order_header, order_item, price_condition, priced)
                .groupBy("product_id", "year_month").agg(F.sum("revenue").alias("revenue")))
     spend = material_spend(po_header, po_item, "direct", by_product=True)
     opex = monthly_operating_expenses(po_header, po_item, payroll_record)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from supplylens.operators.lines import order_lines
-from supplylens.plans import gold, procurement, quality, reports
+from supplylens.plans import gold, kpis, procurement, quality, reports
 from supplylens.sources.catalog import SourceTables
 from supplylens.sources.csv_ingest import read_text_csv
 from supplylens.sources.sinks import write_csv
@@ -54,3 +54,12 @@ def test_gold_refresh_publishes_all_tables(spark, sf_dir, tmp_path):
     assert set(rows) == set(gold.GOLD_TABLES)
     margin = spark.read.parquet(rows["monthly_ebitda"].path)
     assert margin.count() == rows["monthly_ebitda"].rows > 0
+    t = SourceTables(spark, sf_dir)
+    direct = {"monthly_ebitda": kpis.monthly_ebitda(t.order_header, t.order_item, t.price_condition, t.po_header,
+                                                    t.po_item, t.payroll_record),
+              "ev_sales_share_by_area": kpis.ev_sales_share_by_area(t.order_header, t.order_item, t.price_condition,
+                                                                    t.product_master)}
+    for name, want in direct.items():
+        got = spark.read.parquet(rows[name].path)
+        assert got.exceptAll(want.select(*got.columns)).count() == 0, name
+        assert want.select(*got.columns).exceptAll(got).count() == 0, name

@@ -21,9 +21,13 @@ from supplylens.operators.windows import cumulative_before
 
 
 def exact_quantiles(df: DataFrame, group_cols: str | Sequence[str], value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], max_groups: int | None = None) -> DataFrame:
     """Per group: ``q0``, ``q1``, ... for ``probs``, interpolated at p x (n - 1) (NULL values skipped).
 
+    ``max_groups`` states an upper bound on the number of groups when the caller
+    knows one (e.g. the number of columns summarised); the small position tables
+    are then broadcast without a counting job.
+
     Groups may have NULL keys; they are matched through a non-null text key.
     """
     groups = [group_cols] if isinstance(group_cols, str) else list(group_cols)
@@ -31,13 +35,16 @@ def exact_quantiles(df: DataFrame, group_cols: str | Sequence[str], value_col: s
     values = (df.select(*groups, key.alias("_g"), F.col(value_col).cast("double").alias("_v"))
               .filter(F.col("_v").isNotNull()))
     counted = values.groupBy("_g", "_v").agg(F.count("*").alias("_w"))
-    ranked = cumulative_before(counted, ["_v"], ["_g"], "_w", name="_before")
+    ranked = cumulative_before(counted, ["_v"], ["_g"], "_w", name="_before", max_groups=max_groups)
     sizes = values.groupBy("_g").agg(F.count("*").alias("_n"), *[F.first(c).alias(c) for c in groups])
     wanted = sizes.select("_g", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
     wanted = wanted.withColumn("_h", F.col("_p") * (F.col("_n") - 1)).withColumns({
         "_lo": F.floor("_h").cast("bigint"), "_hi": F.ceil("_h").cast("bigint")})
-    needed = broadcast_if_bounded(
-        wanted.select("_g", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct(), 1_000_000)
+    needed = wanted.select("_g", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
+    if max_groups is not None and max_groups * 2 * len(probs) <= 1_000_000:
+        needed = F.broadcast(needed)  # at most groups x 2 x probs rows
+    else:
+        needed = broadcast_if_bounded(needed, 1_000_000)
     hit = (F.col("_pos") >= F.col("_before")) & (F.col("_pos") < F.col("_before") + F.col("_w"))
     picked = ranked.join(needed, "_g").filter(hit).select("_g", "_pos", "_v")
     lo = picked.select("_g", F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))

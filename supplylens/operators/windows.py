@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,24 +17,63 @@ from supplylens.operators.lines import broadcast_if_bounded
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
+OFFSET_BROADCAST_ROWS = 1_000_000
+
+
+def _range_sorted(df: DataFrame, keys: list[Column]) -> DataFrame:
+    """Range-partition on ``keys``, sort each partition, tag positions, and materialise the result once.
+
+    The per-partition counts and the rows they number must come from one and the
+    same partitioning: two separate evaluations would each sample their own range
+    bounds. The tagged rows are therefore checkpointed to the cluster's shared
+    checkpoint folder (reliable, survives executor loss, cuts lineage) or, when the
+    session has none, persisted and materialised; a recomputed cached partition
+    reuses the same partitioner, so it holds the same rows.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright(F.col("_mid"), _PART_BITS)))
+    if spark.sparkContext.getCheckpointDir():
+        return tagged.checkpoint(eager=True)
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged.count()
+    return tagged
+
+
+def _broadcast_offsets(offsets: DataFrame, groups: int, max_groups: int | None) -> DataFrame:
+    """Broadcast the per-(group, partition) offsets when their size is proven small.
+
+    With no group columns, or a caller-stated bound on the number of groups, the
+    table has at most groups x range partitions rows, so no counting job is needed;
+    otherwise its rows are counted up to the bound first.
+    """
+    bound_groups = 1 if groups == 0 else max_groups
+    if bound_groups is not None:
+        parts = int(offsets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if bound_groups * parts <= OFFSET_BROADCAST_ROWS:
+            return F.broadcast(offsets)
+    return broadcast_if_bounded(offsets, OFFSET_BROADCAST_ROWS)
+
+
 def sequence_numbers(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequence[str] = (),
-                     name: str = "seq") -> DataFrame:
+                     name: str = "seq", max_groups: int | None = None) -> DataFrame:
     """Gap-free numbers 1, 2, ... in ``order_by`` order, restarting for each ``group_by`` group.
 
     The rows are range-partitioned and sorted on (group, order), so every group is a
     contiguous run spread over consecutive partitions. Each row gets its position
     inside its partition; a small table of row counts per (group, partition) gives
     each partition's offset within its group. No task ever holds a whole group.
+    ``max_groups`` states an upper bound on the number of groups, when known.
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in [*group_by, *order_by]]
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mid"), _PART_BITS))
+    tagged = _range_sorted(df, keys)
     group_cols = list(group_by)
     spans = tagged.groupBy(*group_cols, "_part").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    offsets = broadcast_if_bounded(offsets, 1_000_000)
+    offsets = _broadcast_offsets(offsets, len(group_cols), max_groups)
     join_keys = [*group_cols, "_part"]
     joined = tagged.join(offsets, [tagged[k].eqNullSafe(offsets[k]) for k in join_keys])
     for k in join_keys:
@@ -43,7 +83,7 @@ def sequence_numbers(df: DataFrame, order_by: Sequence[str | Column], group_by:
 
 
 def cumulative_before(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str], weight: str,
-                      name: str = "cum_before") -> DataFrame:
+                      name: str = "cum_before", max_groups: int | None = None) -> DataFrame:
     """Sum of ``weight`` over the rows before each row in (group, order) order, per group.
 
     Same layout as ``sequence_numbers``: range-partitioned sort, running sums inside
@@ -51,16 +91,15 @@ def cumulative_before(df: DataFrame, order_by: Sequence[str], group_by: Sequence
     of per-partition totals for the offsets.
     """
     keys = [F.col(c) for c in [*group_by, *order_by]]
-    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mid"), _PART_BITS)))
+    tagged = _range_sorted(df, keys)
     group_cols = list(group_by)
     inside = Window.partitionBy(*group_cols, "_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
     totals = tagged.groupBy(*group_cols, "_part").agg(F.sum(weight).alias("_total"))
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_bounded(
-        totals.withColumn("_offset", F.coalesce(F.sum("_total").over(w), F.lit(0))).drop("_total"), 1_000_000)
+    offsets = _broadcast_offsets(
+        totals.withColumn("_offset", F.coalesce(F.sum("_total").over(w), F.lit(0))).drop("_total"),
+        len(group_cols), max_groups)
     join_keys = [*group_cols, "_part"]
     joined = local.join(offsets, [local[k].eqNullSafe(offsets[k]) for k in join_keys])
     for k in join_keys:

@@ -94,7 +94,9 @@ def assign_cost_ids(charges: DataFrame) -> DataFrame:
     numbering never pulls a whole year into one task (see ``sequence_numbers``).
     """
     with_year = charges.withColumn("_year", F.year("billing_date"))
-    numbered = sequence_numbers(with_year, ["billing_date", "shipment_id", "cost_type"], ["_year"], name="_n")
+    # A date column holds at most 10,000 distinct years, which bounds the number of groups.
+    numbered = sequence_numbers(with_year, ["billing_date", "shipment_id", "cost_type"], ["_year"], name="_n",
+                                max_groups=10_000)
     cost_id = F.format_string("COST-%d-%03d", F.col("_year"), F.col("_n"))
     return numbered.select(cost_id.alias("cost_id"), "shipment_id", "cost_type", "billing_date")
 

@@ -48,7 +48,7 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    quarts = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    quarts = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75], max_groups=len(cols))
     return (stats.join(quarts, "column_name", "left")
             .select("column_name", "count", "mean", "stddev", "min", F.col("q0").alias("q25"),
                     F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"))

@@ -8,6 +8,7 @@ no zone (``timestamp_ntz``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Column layout of each source system's table, in the order the systems export them.
@@ -136,6 +137,25 @@ class SourceTables:
         raise AttributeError(name)
 
 
+class MetastoreTables(SourceTables):
+    """The same typed access over tables registered in the session catalog (``<database>.<table>``).
+
+    Columns are selected by name and cast to the declared types, so managed tables
+    with wider or reordered columns feed the jobs unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database, fmt="table")
+        self.database = database
+
+    def path(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def table(self, name: str) -> DataFrame:
+        df = self.spark.table(self.path(name))
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema(name).fields])
+
+
 # Keys whose equal rows are guaranteed to be complete copies of one another. For
 # these tables an exact de-duplication can run on the key alone after projecting
 # only the columns a job needs, instead of shuffling whole rows.

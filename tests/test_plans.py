@@ -50,6 +50,25 @@ def test_period_filter_reaches_the_scan(plans):
     assert "StringStartsWith(material_id,IDM-)" in plan
 
 
+def test_pricing_keeps_one_row_per_line_and_results_ignore_partitioning(spark, sf_dir):
+    from supplylens.operators.lines import order_lines
+    from supplylens.operators.pricing import price_lines, price_lines_with_default
+    from supplylens.plans import kpis
+    from supplylens.sources.catalog import SourceTables
+
+    from conftest import assert_rows_equal, rows_of_spark
+
+    t = SourceTables(spark, sf_dir)
+    lines = order_lines(t.order_header, t.order_item)
+    n = lines.count()
+    assert price_lines(lines, t.price_condition).count() == n
+    assert price_lines_with_default(lines, t.price_condition).count() == n
+    args = (t.order_header, t.order_item, t.price_condition, t.po_header, t.po_item, t.payroll_record)
+    base = kpis.monthly_ebitda(*args)
+    shuffled = kpis.monthly_ebitda(*[df.repartition(7) for df in args])
+    assert_rows_equal(rows_of_spark(shuffled), rows_of_spark(base))
+
+
 def test_scans_read_only_needed_columns(plans):
     plan = plans["emergency_transport_share"]
     assert "ReadSchema: struct<cost_id:string,cost_type:string,cost_amount:decimal(18,2),billing_date:date>" in plan

@@ -1,0 +1 @@
+"""Column builders shared by the jobs: calendar columns, ids, amounts, classification, ratios."""

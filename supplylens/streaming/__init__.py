@@ -1,0 +1 @@
+"""Structured Streaming versions of the revenue, shipment and freight jobs."""

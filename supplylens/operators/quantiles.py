@@ -34,9 +34,11 @@ def exact_quantiles(df: DataFrame, group_cols: str | Sequence[str], value_col: s
     key = F.to_json(F.struct(*[F.col(c) for c in groups]))
     values = (df.select(*groups, key.alias("_g"), F.col(value_col).cast("double").alias("_v"))
               .filter(F.col("_v").isNotNull()))
-    counted = values.groupBy("_g", "_v").agg(F.count("*").alias("_w"))
+    # The group columns depend on _g alone, so carrying them adds no rows.
+    counted = values.groupBy(*groups, "_g", "_v").agg(F.count("*").alias("_w"))
     ranked = cumulative_before(counted, ["_v"], ["_g"], "_w", name="_before", max_groups=max_groups)
-    sizes = values.groupBy("_g").agg(F.count("*").alias("_n"), *[F.first(c).alias(c) for c in groups])
+    # Group sizes come from the small, already materialised value counts, not another pass over the rows.
+    sizes = ranked.groupBy("_g").agg(F.sum("_w").alias("_n"), *[F.first(c).alias(c) for c in groups])
     wanted = sizes.select("_g", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"))
     wanted = wanted.withColumn("_h", F.col("_p") * (F.col("_n") - 1)).withColumns({
         "_lo": F.floor("_h").cast("bigint"), "_hi": F.ceil("_h").cast("bigint")})

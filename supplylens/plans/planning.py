@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.calendar import week_start
 from supplylens.functions.columns import zero_if_null
+from supplylens.plans.sql_common import LINES_CTE, with_ctes
 
 # Stock-out tolerances compared by the policy jobs.
 TOLERANCES: tuple[float, ...] = (0.001, 0.05, 0.10, 0.30)
@@ -160,6 +161,25 @@ def weekly_demand_quantile_forecast(lines: DataFrame, horizon_weeks: int = 4, hi
         F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
 
 
+WEEKLY_DEMAND_QUANTILE_FORECAST_SQL = with_ctes(LINES_CTE, """
+wk AS (SELECT product_id, location_id AS site_id, CAST(date_trunc('week', order_timestamp) AS DATE) AS week,
+              CAST(SUM(COALESCE(quantity, 0)) AS DOUBLE) AS units FROM lines GROUP BY ALL),
+span AS (SELECT product_id, site_id, min(week) AS w0, max(week) AS w1 FROM wk GROUP BY ALL),
+grid AS (SELECT product_id, site_id, w1, CAST(unnest(generate_series(w0, w1, INTERVAL 7 DAY)) AS DATE) AS week
+         FROM span),
+hist AS (SELECT g.product_id, g.site_id, g.w1, g.week, COALESCE(w.units, 0) AS units
+         FROM grid g LEFT JOIN wk w ON w.product_id = g.product_id AND w.site_id IS NOT DISTINCT FROM g.site_id
+          AND w.week = g.week),
+stats AS (SELECT product_id, site_id, avg(units) AS mean, quantile_cont(units, 0.1) AS p10,
+                 quantile_cont(units, 0.5) AS p50, quantile_cont(units, 0.9) AS p90
+          FROM hist WHERE week > w1 - 364 GROUP BY ALL),
+last_week AS (SELECT max(week) AS l FROM hist)""") + """
+SELECT product_id, site_id, CAST(l + 7 * k AS DATE) AS forecast_week, CAST(l + 7 AS DATE) AS snapshot_date,
+       mean, p10, p50, p90
+FROM stats, last_week, (SELECT unnest([1, 2, 3, 4]) AS k)
+"""
+
+
 def pinball_loss(forecast: DataFrame, actual: DataFrame) -> DataFrame:
     """Mean pinball loss over P10, P50 and P90 of a forecast against actual weekly units."""
     j = forecast.join(actual, ["product_id", "site_id", "forecast_week"])

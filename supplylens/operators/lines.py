@@ -21,10 +21,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however large the
-    input is.
+    A column-free count: every task counts its own rows (Parquet answers from its
+    footers when no column is needed) and only one number per task is combined, so
+    no row moves, however large the input turns out to be. (A global limit would
+    first gather up to ``max_rows + 1`` rows from every partition into one task.)
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.select().count() <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

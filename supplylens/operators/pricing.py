@@ -71,7 +71,7 @@ def first_valid(candidates: Column, on_date: Column) -> Column:
 
 def _maybe_broadcast(candidates: DataFrame, small: bool | None, conditions: DataFrame, max_rows: int) -> DataFrame:
     # The grouped table never has more rows than the price master, so a bound on the
-    # master (a limited scan, no shuffle) bounds it too.
+    # master (a column-free count of the raw table, no aggregation) bounds it too.
     if small is None:
         small = is_bounded(conditions, max_rows)
     return F.broadcast(candidates) if small else candidates

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from supplylens.llm.frames import saved
 
+EDGES_PER_PARTITION = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, class) for every id in the edges (a, b): ``class`` is the smallest id that it is connected with.
@@ -18,31 +20,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = saved(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                   .filter("hi != lo").distinct())
-    state = _state(edges)
+    parts = 1 + edges.count() // EDGES_PER_PARTITION
     while True:
-        edges = saved(_small_star(_large_star(edges)))
-        after = _state(edges)
-        if after == state:
+        edges = saved(_rewired(edges).coalesce(parts))
+        if edges.filter("moved").isEmpty():
             break
-        state = after
     roots = edges.select(F.col("lo").alias("id"), F.col("lo").alias("class")).distinct()
     return edges.select(F.col("hi").alias("id"), F.col("lo").alias("class")).unionByName(roots)
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.sum(F.col("lo").cast("decimal(38,0)"))).first())
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node's larger neighbours linked to the smallest node among its neighbours and itself."""
+def _rewired(edges: DataFrame) -> DataFrame:
+    """Both steps once; ``moved`` marks edges that were not there before."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.filter("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node and its smaller neighbours linked to the smallest of these."""
-    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = edges.join(least, "hi").filter("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    return moved.unionByName(least.select("hi", F.col("m").alias("lo"))).distinct()
+    large = both.filter("v > u").join(least, "u").select(
+        F.col("v").alias("hi"), F.col("m").alias("lo"), (F.col("m") != F.col("u")).alias("moved"))
+    least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    near = F.when(F.col("lo") == F.col("m"), F.struct("hi", "m", "moved")).otherwise(
+        F.struct(F.col("lo").alias("hi"), "m", F.lit(True).alias("moved")))
+    small = large.join(least, "hi").select(near.alias("edge")).select("edge.*")
+    return small.groupBy("hi", F.col("m").alias("lo")).agg(F.max("moved").alias("moved"))

@@ -29,6 +29,7 @@ SIMILARITY = 0.8
 BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
 ALL_PAIRS_UP_TO = 16
+HEADS, MORE_HEADS = 3, 64
 ROW_BITS = np.uint64(52)
 
 
@@ -150,8 +151,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and null texts are each alone. Rows that repeat an id belong to one class.
 
     Texts with equal shingles are one node. In a small bucket of equal bands all pairs
-    are compared; in a large one every text is compared with the bucket's first text,
-    and those outside its class again with others, until a round finds no new link.
+    are compared; in a large one every text is compared with a few others, and those that stay outside
+    the bucket's largest class with many more.
     """
     marks = saved(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
                   .filter("id IS NOT NULL")
@@ -160,16 +161,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = _bucket_members(marks, nodes)
     texts = _texts_of(docs, members.select("id").distinct(), id_col, text_col)
     links = saved(_links(_first_pairs(members), texts))
-    large = saved(members.filter(F.col("n") > ALL_PAIRS_UP_TO).select("band", "id"))
+    large = saved(members.filter(F.col("n") > ALL_PAIRS_UP_TO).select("band", "id", "n"))
+    classes = saved(connected_components(links))
+    links = links.unionByName(_links(_pairs_across(large, classes), texts))
     classes = saved(connected_components(links))
-    number = 0
-    while True:
-        number += 1
-        again = saved(_links(_pairs_across(large, classes, number), texts))
-        if again.isEmpty():
-            break
-        links = links.unionByName(again)
-        classes = saved(connected_components(links))
     grouped = nodes.join(classes.withColumnRenamed("id", "node"), "node", "left").select(
         "print1", "print2", F.coalesce("class", "node").alias("class_id"))
     rows = marks.filter("n_shingles > 0").join(grouped, ["print1", "print2"]).select("id", "class_id")
@@ -180,30 +175,41 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def _bucket_members(marks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(band, id, first, n) for the nodes of all buckets with two or more: the smallest id there and the number of nodes."""
+    """(band, id, heads, n) for the nodes of all buckets with two or more: some nodes to compare with, and the number of all."""
     bands = (marks.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
              .select("id", F.explode("bands").alias("band")))
-    buckets = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    heads = [F.min(F.struct(F.xxhash64("id", "band", F.lit(n)), "id"))["id"] for n in range(HEADS)]
+    buckets = bands.groupBy("band").agg(F.array(*heads).alias("heads"), F.count("*").alias("n")).filter("n > 1")
     return saved(bands.join(buckets, "band"))
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
-    """Pairs to compare first: all within small buckets, and with the first node in larger ones."""
+    """Pairs to compare first: all within small buckets, and with each of the heads in larger ones."""
     small = members.filter(F.col("n") <= ALL_PAIRS_UP_TO).select("band", "id")
     lists = small.groupBy("band").agg(F.array_sort(F.collect_set("id")).alias("ids"))
     pairs = lists.select(F.explode(F.expr(
         "flatten(transform(ids, (x, i) -> transform(slice(ids, 1, i), y -> struct(x AS a, y AS b))))")).alias("p"))
-    star = members.filter((F.col("n") > ALL_PAIRS_UP_TO) & (F.col("id") > F.col("first")))
-    return pairs.select("p.*").unionByName(star.select(F.col("id").alias("a"), F.col("first").alias("b"))).distinct()
+    star = (members.filter(F.col("n") > ALL_PAIRS_UP_TO).select("id", F.explode("heads").alias("head")).filter("id != head")
+            .select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")))
+    return pairs.select("p.*").unionByName(star).distinct()
+
 
+def _pairs_across(large: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each large bucket, the nodes outside its largest class with about ``MORE_HEADS`` nodes of other classes.
 
-def _pairs_across(large: DataFrame, classes: DataFrame, number: int) -> DataFrame:
-    """For each large bucket that holds several classes, its other nodes with one node, another in each round."""
-    known = large.join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
-    order = F.struct(F.xxhash64("id", F.lit(number)).alias("h"), "id", "class")
-    heads = (known.groupBy("band").agg(F.min(order).alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
-             .filter("low < high").select("band", F.col("head.id").alias("b"), F.col("head.class").alias("_class")))
-    return known.join(heads, "band").filter("class != _class").select(F.col("id").alias("a"), "b").distinct()
+    A text meets others in each bucket that it is in, eight on average for a near
+    duplicate, and the sample differs between buckets.
+    """
+    known = large.join(classes, "id", "left").select("band", "id", "n", F.coalesce("class", "id").alias("class"))
+    main = (known.groupBy("band", "class").agg(F.count("*").alias("in"))
+            .groupBy("band").agg(F.max_by("class", F.struct("in", "class")).alias("main"), F.count("*").alias("classes"))
+            .filter("classes > 1").select("band", "main"))
+    split = saved(known.join(main, "band"))
+    order = F.xxhash64("band", "id").cast("double") / 2.0**64 + 0.5
+    heads = split.filter(order < F.lit(float(MORE_HEADS)) / F.col("n")).select(
+        "band", F.col("id").alias("head"), F.col("class").alias("_class"))
+    pairs = split.filter("class != main").join(heads, "band").filter("class != _class")
+    return pairs.select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).distinct()
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:

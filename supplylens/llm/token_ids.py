@@ -25,7 +25,7 @@ from supplylens.llm.word_arrays import row_slices, rolling_hashes, text_buffer
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 HASH_BYTES, CHUNK_BYTES = 32, 1024
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 16 << 20
 
 
 def default_vocabulary() -> str:
@@ -149,14 +149,28 @@ def _read(vocabulary_file: str | None) -> str:
         return f.read()
 
 
+def encode_and_decode(text: Column, vocabulary_file: str | None = None) -> Column:
+    """A struct of ``ids`` and ``text``: the token ids of a text, and what these decode to."""
+    vocabulary = _read(vocabulary_file)
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        coder = _coder(vocabulary)
+        ids = coder.encode(texts)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())],
+                                          names=["ids", "text"])
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, text_col: str = "text") -> DataFrame:
     """``docs`` without the text and with ``token_ids``, their number and digests of the ids and of the decoded text.
 
     ``ids_sha256`` is over the packed ids and ``decoded_sha256`` over the decoded text in
     UTF-8, so that a reader can check a copy. Columns of ``docs`` with these names are replaced.
     """
-    coded = docs.withColumn("token_ids", encode_text(F.col(text_col), vocabulary_file))
-    return (coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
+    coded = docs.withColumn("_coded", encode_and_decode(F.col(text_col), vocabulary_file)).drop(text_col)
+    return (coded.withColumn("token_ids", F.col("_coded.ids"))
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
             .withColumn("ids_sha256", F.sha2("token_ids", 256))
-            .withColumn("decoded_sha256", F.sha2(decode_ids(F.col("token_ids"), vocabulary_file).cast("binary"), 256))
-            .drop(text_col))
+            .withColumn("decoded_sha256", F.sha2(F.col("_coded.text").cast("binary"), 256)).drop("_coded"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from supplylens.llm.window_network import WindowNetwork, train
 
 FOLDS = 5
-SAMPLE_PER_LABEL = 2000
+CLEAN_SAMPLE, TOXIC_SAMPLE = 2000, 1000
 SHORT_CHARS, LONGEST_CHARS = 2000, 50_000
 
 
@@ -45,24 +45,24 @@ def held_out(doc_id: Column | str, folds: int = FOLDS) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, samples: tuple[int, int] = (CLEAN_SAMPLE, TOXIC_SAMPLE),
                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Train on a bounded sample of the labelled documents that are not held out.
 
-    At most ``sample_per_label`` documents of each label reach the driver, picked by a
-    hash of their ids. Texts up to ``SHORT_CHARS`` are preferred, as they show best
+    At most ``samples`` clean and toxic documents reach the driver, picked by a hash of
+    their ids. Texts up to ``SHORT_CHARS`` are preferred, as they show best
     what makes them toxic, and those above ``LONGEST_CHARS`` are left out of training.
     Repeated labels of one id count as toxic if one of them does; null labels don't count.
     """
     known = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(id_col))
              .groupBy(id_col).agg(F.max(label_col).cast("int").alias("_label")))
-    picked = [known.filter(F.col("_label") == label).orderBy(F.xxhash64(id_col), id_col).limit(4 * sample_per_label)
-              for label in (0, 1)]
+    picked = [known.filter(F.col("_label") == label).orderBy(F.xxhash64(id_col), id_col).limit(4 * most)
+              for label, most in enumerate(samples)]
     rows = (docs.select(id_col, F.col(text_col).alias("_text")).filter(F.length("_text") <= LONGEST_CHARS)
             .join(F.broadcast(picked[0].unionByName(picked[1])), id_col))
     order = [F.length("_text") > SHORT_CHARS, F.xxhash64(id_col), F.col(id_col), F.col("_text")]
-    sample = [rows.filter(F.col("_label") == label).orderBy(*order).limit(sample_per_label)
-              .select("_text").toArrow().column(0).combine_chunks() for label in (0, 1)]
+    sample = [rows.filter(F.col("_label") == label).orderBy(*order).limit(most)
+              .select("_text").toArrow().column(0).combine_chunks() for label, most in enumerate(samples)]
     clean, toxic = (len(part) for part in sample)
     if not clean or not toxic:
         return ToxicityModel(None, float(toxic > 0))

@@ -121,7 +121,7 @@ class WindowNetwork:
     def text_logits(self, texts: pa.Array) -> np.ndarray:
         """The highest window logit of each text."""
         out = np.empty(len(texts), np.float32)
-        for a, b in row_slices(texts, 1 << 19):
+        for a, b in row_slices(texts, 1 << 18):
             f = features(texts.slice(a, b - a))
             best = np.full(f.texts, -np.inf, np.float32)
             np.maximum.at(best, f.text, self.run(self.word_vectors(f), f.windows))

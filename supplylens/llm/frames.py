@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplylens.session import shared_dir
 
+ROWS_PER_BATCH = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables, with the columns that it has."""
@@ -23,3 +25,15 @@ def saved(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def with_small_batches(df: DataFrame) -> DataFrame:
+    """``df`` itself, after limiting the session's Arrow batches to ``ROWS_PER_BATCH`` rows.
+
+    Rows here hold whole texts. With Spark's default of 10,000 rows, each Python worker
+    and the JVM beside it would hold many megabytes more at once.
+    """
+    conf = df.sparkSession.conf
+    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > ROWS_PER_BATCH:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    return df

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.llm.frames import with_small_batches
+
 #: Elements that begin a new line of text.
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table "
@@ -135,5 +137,5 @@ def extract_text(html: Column) -> Column:
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` (empty if there is none) and ``n_chars``, for every page."""
-    return (pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    return (with_small_batches(pages).select("page_id", "url", extract_text(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))

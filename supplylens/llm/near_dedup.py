@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.llm.components import connected_components
-from supplylens.llm.frames import saved
+from supplylens.llm.frames import saved, with_small_batches
 from supplylens.llm.key_filter import filter_bits, keys_filter, with_probe
 from supplylens.llm.word_arrays import Words, mixed, row_slices
 
@@ -154,7 +154,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     are compared; in a large one every text is compared with a few others, and those that stay outside
     the bucket's largest class with many more.
     """
-    marks = saved(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    marks = saved(with_small_batches(docs).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
                   .filter("id IS NOT NULL")
                   .mapInArrow(_signature_batches, "id bigint, n_shingles bigint, print1 bigint, print2 bigint, bands array<bigint>"))
     nodes = saved(marks.filter("n_shingles > 0").groupBy("print1", "print2").agg(F.min("id").alias("node")))

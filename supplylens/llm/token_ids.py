@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.llm.frames import with_small_batches
 from supplylens.llm.word_arrays import row_slices, rolling_hashes, text_buffer
 
 #: How byte-level vocabularies of this family split a text before merging.
@@ -169,7 +170,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, text_c
     ``ids_sha256`` is over the packed ids and ``decoded_sha256`` over the decoded text in
     UTF-8, so that a reader can check a copy. Columns of ``docs`` with these names are replaced.
     """
-    coded = docs.withColumn("_coded", encode_and_decode(F.col(text_col), vocabulary_file)).drop(text_col)
+    coded = with_small_batches(docs).withColumn("_coded", encode_and_decode(F.col(text_col), vocabulary_file)).drop(text_col)
     return (coded.withColumn("token_ids", F.col("_coded.ids"))
             .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
             .withColumn("ids_sha256", F.sha2("token_ids", 256))

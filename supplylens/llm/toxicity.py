@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.llm.frames import with_small_batches
 from supplylens.llm.window_network import WindowNetwork, train
 
 FOLDS = 5
@@ -73,11 +74,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, samples: tuple[int, int] =
 def toxicity_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every document its id, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5)."""
     model = fit_toxicity(docs, labels, id_col=id_col, text_col=text_col)
-    return (docs.select(id_col, held_out(id_col).alias("held_out"), model.score(F.col(text_col)).alias("score"))
+    return (with_small_batches(docs).select(id_col, held_out(id_col).alias("held_out"), model.score(F.col(text_col)).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents of ``docs`` that score below 0.5, with their columns."""
     model = fit_toxicity(docs, labels, id_col=id_col, text_col=text_col)
-    return docs.filter(model.score(F.col(text_col)) < 0.5)
+    return with_small_batches(docs).filter(model.score(F.col(text_col)) < 0.5)

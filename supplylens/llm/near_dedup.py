@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
 ALL_PAIRS_UP_TO = 16
-HEADS, MORE_HEADS = 3, 16
+HEADS, MORE_HEADS = 3, 8
 ROW_BITS = np.uint64(52)
 
 

@@ -107,6 +107,6 @@ def dealer_region(c: ColumnOrName) -> Column:
 
 
 def is_blank(c: ColumnOrName) -> Column:
-    """NULL or empty after trimming white space."""
+    """NULL or empty after trimming white space of any script, such as the full-width space."""
     v = col(c)
-    return v.isNull() | (F.trim(v) == "")
+    return v.isNull() | v.rlike(r"^[\s\p{Z}]*$")

@@ -52,19 +52,19 @@ def flatten_bom(bom_line: DataFrame) -> DataFrame:
 
     Expands the (small) BOM level by level: a component that has its own BOM rows
     at the same site is replaced by its components, multiplied through. Stops when
-    no assembly is left; raises ``BomCycleError`` when the depth exceeds the number
-    of distinct parents, which only a cycle allows.
+    no assembly is left. Each branch carries its path, and ``BomCycleError`` is raised
+    at the first item that repeats on one. Products are exact to twelve decimals.
     """
     edges = bom_line.select("product_id", "site_id", "component_product_id",
-                            F.col("component_quantity_per").cast("decimal(38,12)").alias("per"))
+                            F.col("component_quantity_per").cast("decimal(13,4)").alias("per"))
     parents = edges.select(F.col("product_id").alias("component_product_id"), "site_id").distinct()
-    max_depth = parents.count() + 1
     parents = broadcast_if_bounded(parents.withColumn("_has_children", F.lit(True)), BOM_BROADCAST_ROWS)
-    frontier = edges
+    frontier = edges.withColumn("per", F.col("per").cast("decimal(24,12)")).withColumn(
+        "_path", F.array("product_id", "component_product_id"))
     leaves = None
-    for _ in range(max_depth + 1):
+    while True:
         marked = frontier.join(parents, ["component_product_id", "site_id"], "left")
-        leaf = marked.filter(F.col("_has_children").isNull()).drop("_has_children")
+        leaf = marked.filter(F.col("_has_children").isNull()).drop("_has_children", "_path")
         leaves = leaf if leaves is None else leaves.unionByName(leaf)
         inner = marked.filter(F.col("_has_children").isNotNull()).drop("_has_children")
         if inner.isEmpty():
@@ -74,8 +74,13 @@ def flatten_bom(bom_line: DataFrame) -> DataFrame:
                                 F.col("component_product_id").alias("_child"), F.col("per").alias("_per"))
         frontier = (inner.join(children, ["component_product_id", "site_id"])
                     .select("product_id", "site_id", F.col("_child").alias("component_product_id"),
-                            (F.col("per") * F.col("_per")).cast("decimal(38,12)").alias("per")))
-    raise BomCycleError("bill of materials has a cycle")
+                            (F.col("per") * F.col("_per")).cast("decimal(24,12)").alias("per"),
+                            F.concat("_path", F.array("_child")).alias("_path")))
+        if frontier.sparkSession.sparkContext.getCheckpointDir():
+            frontier = frontier.checkpoint()
+        repeated = frontier.filter(F.size(F.array_distinct("_path")) < F.size("_path")).first()
+        if repeated:
+            raise BomCycleError("bill of materials has a cycle: " + " > ".join(repeated["_path"]))
 
 
 def multi_level_requirements(lines: DataFrame, bom_line: DataFrame) -> DataFrame:
@@ -89,4 +94,4 @@ def multi_level_requirements(lines: DataFrame, bom_line: DataFrame) -> DataFrame
     flat = broadcast_if_bounded(flatten_bom(bom_line), BOM_BROADCAST_ROWS)
     need = demand.join(flat, ["product_id", "site_id"])
     return (need.groupBy("site_id", "year_month", "component_product_id")
-            .agg(F.sum(F.col("units") * F.col("per")).cast("decimal(38,4)").alias("required_quantity")))
+            .agg(F.sum(F.col("units").cast("decimal(13,0)") * F.col("per")).cast("decimal(38,4)").alias("required_quantity")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.functions.calendar import week_start
@@ -75,14 +75,33 @@ def normal_pdf(z: Column) -> Column:
     return F.exp(-(z * z) / 2.0) / math.sqrt(2.0 * math.pi)
 
 
-def normal_cdf(z: Column) -> Column:
-    """Standard normal distribution function (Abramowitz and Stegun 26.2.17, error below 7.5e-8)."""
-    b = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+# Coefficients of Hart's rational approximation of the upper tail, highest power first.
+TAIL_NUMERATOR = (3.52624965998911e-2, 0.700383064443688, 6.37396220353165, 33.912866078383, 112.079291497871,
+                  221.213596169931, 220.206867912376)
+TAIL_DENOMINATOR = (8.83883476483184e-2, 1.75566716318264, 16.064177579207, 86.7807322029461, 296.564248779674,
+                    637.333633378831, 793.826512519948, 440.413735824752)
+
+
+def normal_upper_tail(z: Column) -> Column:
+    """The probability that a standard normal variable exceeds ``z``, with a small relative error far out too.
+
+    Near the middle this is Hart's approximation; beyond 7.07, the first terms of the
+    continued fraction.
+    """
     x = F.abs(z)
-    t = 1.0 / (1.0 + 0.2316419 * x)
-    poly = t * (b[0] + t * (b[1] + t * (b[2] + t * (b[3] + t * b[4]))))
-    upper = normal_pdf(x) * poly
-    return F.when(z >= 0, 1.0 - upper).otherwise(upper)
+
+    def polynomial(coefficients: Sequence[float]) -> Column:
+        out = F.lit(coefficients[0])
+        for c in coefficients[1:]:
+            out = out * x + c
+        return out
+
+    fraction = x + 0.65
+    for k in (4.0, 3.0, 2.0, 1.0):
+        fraction = x + k / fraction
+    near = F.exp(-(x * x) / 2.0) * polynomial(TAIL_NUMERATOR) / polynomial(TAIL_DENOMINATOR)
+    tail = F.when(x < 7.07106781186547, near).otherwise(normal_pdf(x) / fraction)
+    return F.when(z >= 0, tail).otherwise(1.0 - tail)
 
 
 def policy_costs(forecast: DataFrame, lead_time_weeks: int = 2, cycle_weeks: int = 2, storage_cost: float = 1.0,
@@ -98,7 +117,7 @@ def policy_costs(forecast: DataFrame, lead_time_weeks: int = 2, cycle_weeks: int
     sigma = (F.col("p90") - F.col("p10")) / (2.0 * Z90)
     sigma_h = sigma * math.sqrt(h)
     z = (F.col("max_stock") - F.lit(h) * F.col("p50")) / sigma_h
-    loss = sigma_h * (normal_pdf(z) - z * (1.0 - normal_cdf(z)))
+    loss = sigma_h * (normal_pdf(z) - z * normal_upper_tail(z))
     shortage = F.when(sigma == 0, F.greatest(F.lit(h) * F.col("p50") - F.col("max_stock"), F.lit(0.0))).otherwise(loss)
     out = stock.withColumn("expected_shortage", shortage)
     return out.select("product_id", "site_id", "tolerance", (F.col("max_stock") * storage_cost).alias("holding_cost"),
@@ -117,12 +136,18 @@ def best_policy(costs: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- forecasting from orders
 
-def weekly_history(lines: DataFrame) -> DataFrame:
-    """Weekly units per (product, site), zero-filled between each key's first and last week."""
+def weekly_history(lines: DataFrame, to_last_week: bool = False) -> DataFrame:
+    """Weekly units per (product, site), zero-filled between each key's first and last week.
+
+    With ``to_last_week``, zeros go on to the last week with any order, over all keys.
+    """
     weekly = (lines.groupBy("product_id", F.col("location_id").alias("site_id"),
                             week_start("order_timestamp").alias("week"))
               .agg(F.sum(zero_if_null("quantity")).cast("double").alias("units")))
     span = weekly.groupBy("product_id", "site_id").agg(F.min("week").alias("w0"), F.max("week").alias("w1"))
+    if to_last_week:
+        last = F.broadcast(weekly.agg(F.max("week").alias("_end")).withColumn("_one", F.lit(1)))
+        span = span.withColumn("_one", F.lit(1)).join(last, "_one").withColumn("w1", F.col("_end"))
     grid = span.select("product_id", "site_id",
                        F.explode(F.sequence("w0", "w1", F.expr("INTERVAL 7 DAYS"))).alias("week"))
     vals = weekly.select(*[F.col(c).alias(f"_w_{c}") for c in ("product_id", "site_id", "week", "units")])
@@ -132,26 +157,23 @@ def weekly_history(lines: DataFrame) -> DataFrame:
             .select("product_id", "site_id", "week", F.coalesce(F.col("_w_units"), F.lit(0.0)).alias("units")))
 
 
-def weekly_demand_quantile_forecast(lines: DataFrame, horizon_weeks: int = 4, history_weeks: int = 52,
+def weekly_demand_quantile_forecast(lines: DataFrame, horizon_weeks: int = 4,
                                     as_of_week: str | None = None) -> DataFrame:
     """Forecast weekly demand quantiles per (product, site) for the weeks after the history.
 
-    The model is each key's empirical distribution of weekly units over the last
-    ``history_weeks`` weeks of its own (zero-filled) history: the mean and the
-    interpolated P10, P50 and P90. A year of weeks gives much steadier quantile
-    estimates than a few recent weeks. Forecast weeks follow the last week with any
+    The model is each key's empirical distribution of weekly units over all weeks of
+    its history: the mean and the interpolated P10, P50 and P90. Weeks without orders
+    count as zero up to the last week with any order, so demand that has ceased fades. Forecast weeks follow the last week with any
     order (or the weeks from ``as_of_week`` on, when backtesting), so every key is
-    forecast for the same calendar weeks. Each key holds at most ``history_weeks``
-    values, so the per-key quantile buffer is bounded.
+    forecast for the same calendar weeks. Backtests drop later lines before zero weeks
+    are filled in, so nothing of a key's future shows. Each key holds one value a
+    week, so the calendar bounds the per-key quantile buffer.
     """
-    hist = weekly_history(lines)
     if as_of_week is not None:
-        hist = hist.filter(F.col("week") < F.to_date(F.lit(as_of_week)))
+        lines = lines.filter(F.col("order_timestamp") < F.to_date(F.lit(as_of_week)))
+    hist = weekly_history(lines, to_last_week=True)
     last = F.broadcast(hist.agg(F.max("week").alias("_last")).withColumn("_one", F.lit(1)))
-    key_last = F.max("week").over(Window.partitionBy("product_id", "site_id"))
-    recent = hist.withColumn("_key_last", key_last).filter(
-        F.col("week") > F.date_sub("_key_last", 7 * history_weeks))
-    stats = (recent.groupBy("product_id", "site_id")
+    stats = (hist.groupBy("product_id", "site_id")
              .agg(F.avg("units").alias("mean"), F.percentile("units", [0.1, 0.5, 0.9]).alias("q"))
              .withColumn("_one", F.lit(1)).join(last, "_one"))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("_k")
@@ -164,7 +186,7 @@ def weekly_demand_quantile_forecast(lines: DataFrame, horizon_weeks: int = 4, hi
 WEEKLY_DEMAND_QUANTILE_FORECAST_SQL = with_ctes(LINES_CTE, """
 wk AS (SELECT product_id, location_id AS site_id, CAST(date_trunc('week', order_timestamp) AS DATE) AS week,
               CAST(SUM(COALESCE(quantity, 0)) AS DOUBLE) AS units FROM lines GROUP BY ALL),
-span AS (SELECT product_id, site_id, min(week) AS w0, max(week) AS w1 FROM wk GROUP BY ALL),
+span AS (SELECT product_id, site_id, min(week) AS w0, (SELECT max(week) FROM wk) AS w1 FROM wk GROUP BY ALL),
 grid AS (SELECT product_id, site_id, w1, CAST(unnest(generate_series(w0, w1, INTERVAL 7 DAY)) AS DATE) AS week
          FROM span),
 hist AS (SELECT g.product_id, g.site_id, g.w1, g.week, COALESCE(w.units, 0) AS units
@@ -172,7 +194,7 @@ hist AS (SELECT g.product_id, g.site_id, g.w1, g.week, COALESCE(w.units, 0) AS u
           AND w.week = g.week),
 stats AS (SELECT product_id, site_id, avg(units) AS mean, quantile_cont(units, 0.1) AS p10,
                  quantile_cont(units, 0.5) AS p50, quantile_cont(units, 0.9) AS p90
-          FROM hist WHERE week > w1 - 364 GROUP BY ALL),
+          FROM hist GROUP BY ALL),
 last_week AS (SELECT max(week) AS l FROM hist)""") + """
 SELECT product_id, site_id, CAST(l + 7 * k AS DATE) AS forecast_week, CAST(l + 7 AS DATE) AS snapshot_date,
        mean, p10, p50, p90

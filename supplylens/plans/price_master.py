@@ -39,8 +39,8 @@ def build_price_calendar(pairs: DataFrame, base_prices: DataFrame, dealer_terms:
     pairs        product_id, customer_id (e.g. the eligible dealer-vehicle pairs)
     base_prices  product_id, base_price
     dealer_terms customer_id, discount_rate, minimum_order_quantity
-    campaigns    product_id, customer_id, campaign_month (any day of the month); the
-                 earliest campaign month inside a version applies to it
+    campaigns    product_id, customer_id, campaign_month (any day of the month); each
+                 one inside a version gets an interval of its own
     """
     vers = F.array(*[F.struct(F.lit(f).alias("v_from"), F.lit(t).alias("v_to"),
                               F.lit(k).cast("decimal(20,12)").alias("factor")) for f, t, k in versions])
@@ -52,14 +52,13 @@ def build_price_calendar(pairs: DataFrame, base_prices: DataFrame, dealer_terms:
     chosen = (rows.join(months, ["product_id", "customer_id"], "left")
               .groupBy("product_id", "customer_id", "v_from", "v_to", "factor", "base_price", "discount_rate",
                        "minimum_order_quantity")
-              .agg(F.min(in_version).alias("c_month")))
-    c_end = F.least(F.last_day("c_month"), F.col("v_to"))
-    plain = F.struct(F.col("v_from").alias("f"), F.col("v_to").alias("t"), F.lit(False).alias("promo"))
-    split = F.array(
-        F.struct(F.col("v_from").alias("f"), F.date_sub("c_month", 1).alias("t"), F.lit(False).alias("promo")),
-        F.struct(F.col("c_month").alias("f"), c_end.alias("t"), F.lit(True).alias("promo")),
-        F.struct(F.date_add(c_end, 1).alias("f"), F.col("v_to").alias("t"), F.lit(False).alias("promo")))
-    intervals = F.when(F.col("c_month").isNull(), F.array(plain)).otherwise(split)
+              .agg(F.array_sort(F.collect_set(in_version)).alias("months")))
+    intervals = F.expr("""concat(
+        array(struct(v_from AS f, coalesce(date_sub(get(months, 0), 1), v_to) AS t, false AS promo)),
+        flatten(transform(months, (m, i) -> array(
+            struct(m AS f, least(last_day(m), v_to) AS t, true AS promo),
+            struct(date_add(least(last_day(m), v_to), 1) AS f,
+                   coalesce(date_sub(get(months, i + 1), 1), v_to) AS t, false AS promo)))))""")
     parts = (chosen.select("*", F.explode(intervals).alias("i")).filter(F.col("i.f") <= F.col("i.t")))
     unrounded_list = F.col("base_price").cast("decimal(38,12)") * F.col("factor")
     discount = F.when(F.col("i.promo"), F.col("discount_rate") * CAMPAIGN_DISCOUNT_MULTIPLIER).otherwise(

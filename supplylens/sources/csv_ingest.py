@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from supplylens.plans.profiling import coerce_date_columns
 from supplylens.sources.catalog import table_schema
@@ -25,17 +26,27 @@ BYTE_ORDER_MARK = "\ufeff"
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = False) -> DataFrame:
+#: Quotes within a quoted field are doubled, as spreadsheets and databases write them.
+QUOTE_ESCAPE = '"'
+BAD_ROW = "_bad_row"
+
+
+def read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = False,
+                  mark_bad_rows: bool = False) -> DataFrame:
     """All fields as strings, header names with any byte-order mark removed, plus the source file.
 
     An unquoted empty field is NULL; a quoted empty field ("") is the empty string.
+    With ``mark_bad_rows``, ``_bad_row`` holds the text of rows whose number of fields
+    differs from the header's.
     """
-    raw = (spark.read.option("header", True).option("encoding", encoding).option("multiLine", multi_line)
-           .option("mode", "PERMISSIVE").option("emptyValue", _EMPTY_MARK).csv(path))
-    names = [c.lstrip(BYTE_ORDER_MARK).strip() for c in raw.columns]
-    cols = [F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(n)
-            for c, n in zip(raw.columns, names)]
-    return raw.select(*cols, F.col("_metadata.file_path").alias("_source_file"))
+    reader = (spark.read.option("header", True).option("encoding", encoding).option("multiLine", multi_line)
+              .option("escape", QUOTE_ESCAPE).option("mode", "PERMISSIVE").option("emptyValue", _EMPTY_MARK))
+    found = reader.csv(path).columns
+    schema = StructType([StructField(c, StringType()) for c in [*found, *([BAD_ROW] if mark_bad_rows else [])]])
+    raw = reader.schema(schema).option("columnNameOfCorruptRecord", BAD_ROW).csv(path)
+    cols = [F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`"))
+            .alias(c.lstrip(BYTE_ORDER_MARK).strip()) for c in found]
+    return raw.select(*cols, *([BAD_ROW] if mark_bad_rows else []), F.col("_metadata.file_path").alias("_source_file"))
 
 
 def type_rows(raw: DataFrame, table: str) -> DataFrame:
@@ -51,6 +62,8 @@ def type_rows(raw: DataFrame, table: str) -> DataFrame:
             failures.append(F.when(src.isNotNull() & (F.trim(src) != "") & value.isNull(), F.lit(f.name)))
         else:
             typed.append(F.lit(None).cast(f.dataType).alias(f.name))
+    if BAD_ROW in present:
+        failures.append(F.when(F.col(BAD_ROW).isNotNull(), F.lit("number of fields")))
     failed = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
     return raw.select(*typed, F.col("_source_file"), failed.alias("_failed"))
 
@@ -64,7 +77,7 @@ def ingest_bronze_csv(spark: SparkSession, sources: Mapping[str, str], output_ro
     """
     summaries = []
     for table, path in sources.items():
-        rows = type_rows(read_text_csv(spark, path, multi_line=multi_line), table)
+        rows = type_rows(read_text_csv(spark, path, multi_line=multi_line, mark_bad_rows=True), table)
         good_path = f"{output_root.rstrip('/')}/{table}"
         bad_path = f"{quarantine_root.rstrip('/')}/{table}"
         cols = table_schema(table).fieldNames()
@@ -110,7 +123,7 @@ def _undecodable_rows(df: DataFrame) -> DataFrame:
 
 
 def load_csv_folder(spark: SparkSession, files: Sequence[str],
-                    encodings: Sequence[str] = ("UTF-8", "Shift_JIS")) -> tuple[dict[str, DataFrame], DataFrame]:
+                    encodings: Sequence[str] = ("UTF-8", "Shift_JIS", "windows-31j")) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load each CSV file, trying each encoding in turn; undecodable files are skipped and reported.
 
     A file decodes under an encoding when no value contains U+FFFD, the marker the
@@ -136,7 +149,7 @@ def load_csv_folder(spark: SparkSession, files: Sequence[str],
         if chosen is None:
             report.append((name, None, "skipped: no encoding decodes it", None, None))
             continue
-        typed = (spark.read.option("header", True).option("encoding", chosen).option("inferSchema", True)
+        typed = (spark.read.option("header", True).option("encoding", chosen).option("escape", QUOTE_ESCAPE).option("inferSchema", True)
                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
         typed = typed.toDF(*[c.lstrip(BYTE_ORDER_MARK).strip() for c in typed.columns])
         frames[name] = coerce_date_columns(typed)
@@ -157,7 +170,7 @@ def load_csv_folder(spark: SparkSession, files: Sequence[str],
 def read_csv_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Any headed CSV with inferred column types (for exploration; Bronze ingest declares types)."""
     allow_charsets(spark, [encoding])
-    df = (spark.read.option("header", True).option("encoding", encoding).option("inferSchema", True)
+    df = (spark.read.option("header", True).option("encoding", encoding).option("escape", QUOTE_ESCAPE).option("inferSchema", True)
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
     return df.toDF(*[c.lstrip(BYTE_ORDER_MARK).strip() for c in df.columns])
 
@@ -172,6 +185,6 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def load_csv_directory(spark: SparkSession, folder: str,
-                       encodings: Sequence[str] = ("UTF-8", "Shift_JIS")) -> tuple[dict[str, DataFrame], DataFrame]:
+                       encodings: Sequence[str] = ("UTF-8", "Shift_JIS", "windows-31j")) -> tuple[dict[str, DataFrame], DataFrame]:
     """``load_csv_folder`` over every ``*.csv`` file in ``folder``."""
     return load_csv_folder(spark, list_csv_files(spark, folder), encodings)

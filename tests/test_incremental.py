@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from supplylens.operators.lines import order_lines
@@ -202,17 +204,20 @@ def test_csv_folder_tries_shift_jis_and_skips_undecodable(spark, sf_dir, tmp_pat
 def test_weekly_forecast_beats_recent_empirical_quantiles(spark, sf_dir):
     t = SourceTables(spark, sf_dir)
     lines = order_lines(t.order_header, t.order_item)
-    hist = planning.weekly_history(lines)
+    hist = planning.weekly_history(lines, to_last_week=True)
     last = hist.agg(F.max("week")).first()[0]
-    import datetime as dt
     cutoff = last - dt.timedelta(days=7 * 7)
-    test_weeks = hist.filter(F.col("week") >= F.lit(cutoff)).withColumnRenamed("week", "forecast_week")
+    earlier = planning.weekly_history(lines.filter(F.col("order_timestamp") < F.to_date(F.lit(str(cutoff)))))
+    test_weeks = (hist.filter(F.col("week") >= F.lit(cutoff)).withColumnRenamed("week", "forecast_week")
+                  .join(earlier.select("product_id", "site_id").distinct(), ["product_id", "site_id"]))
     fc = planning.weekly_demand_quantile_forecast(lines, horizon_weeks=8, as_of_week=str(cutoff))
+    fc = fc.withColumn("forecast_week", F.date_add("forecast_week", F.datediff(
+        F.lit(cutoff), F.min("forecast_week").over(Window.partitionBy("product_id", "site_id")))))
     ours = planning.pinball_loss(fc, test_weeks).first()[0]
-    prev = hist.filter((F.col("week") < F.lit(cutoff)) & (F.col("week") >= F.lit(cutoff - dt.timedelta(days=56))))
-    base_q = prev.groupBy("product_id", "site_id").agg(F.percentile("units", [0.1, 0.5, 0.9]).alias("q"))
-    base = (base_q.join(test_weeks.select("product_id", "site_id", "forecast_week").distinct(),
-                        ["product_id", "site_id"])
+    newest = Window.partitionBy("product_id", "site_id").orderBy(F.desc("week"))
+    recent = earlier.withColumn("n", F.row_number().over(newest)).filter("n <= 8")
+    base_q = recent.groupBy("product_id", "site_id").agg(F.percentile("units", [0.1, 0.5, 0.9]).alias("q"))
+    base = (base_q.join(test_weeks.select("product_id", "site_id", "forecast_week"), ["product_id", "site_id"])
             .select("product_id", "site_id", "forecast_week", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p90")))
     theirs = planning.pinball_loss(base, test_weeks).first()[0]

@@ -245,6 +245,32 @@ def test_flatten_bom_multiplies_levels_and_rejects_cycles(spark):
         flatten_bom(cyclic)
 
 
+def test_flatten_bom_multiplies_exactly_and_finds_cycles_among_many_parents(spark):
+    parts = [("V", "ASM", "0.1234"), ("ASM", "BOLT", "0.5678")]
+    rows = _full(spark, "bom_line", [
+        dict(bom_id=str(n), bom_name="n", product_id=a, site_id="P1", component_product_id=b,
+             component_quantity_per=Decimal(q)) for n, (a, b, q) in enumerate(parts)])
+    assert {(r.product_id, r.per) for r in flatten_bom(rows).collect()} == {
+        ("V", Decimal("0.070066520000")), ("ASM", Decimal("0.567800000000"))}
+    many = [(f"A{n}", f"X{n}", "1") for n in range(200)] + [("A0", "A1", "1"), ("A1", "A0", "1")]
+    cyclic = _full(spark, "bom_line", [
+        dict(bom_id=str(n), bom_name="n", product_id=a, site_id="P1", component_product_id=b,
+             component_quantity_per=Decimal(q)) for n, (a, b, q) in enumerate(many)])
+    with pytest.raises(BomCycleError):
+        flatten_bom(cyclic)
+
+
+def test_normal_upper_tail_is_accurate_relative_to_its_size(spark):
+    import math
+
+    from supplylens.plans.planning import normal_upper_tail
+
+    zs = [-9.0, -3.0, -0.5, 0.0, 0.1, 1.0, 2.5, 4.0, 6.9, 7.2, 12.0]
+    got = spark.createDataFrame([(z,) for z in zs], "z double").select("z", normal_upper_tail(F.col("z"))).collect()
+    for z, tail in got:
+        assert tail == pytest.approx(0.5 * math.erfc(z / math.sqrt(2)), rel=1e-6)
+
+
 def test_normalize_bom_names(spark):
     products = _full(spark, "product_master", [
         dict(product_id="FGV-1", product_name="Aurora　セダン EV", item_group="finished_vehicle"),
@@ -306,7 +332,8 @@ def test_price_calendar_is_gap_free_and_doubles_campaign_discounts(spark):
             assert b_from == a_to + dt.timedelta(days=1), key
     promo = [r for r in rows if r.price_type == "promotional"]
     assert {(r.product_id, r.customer_id, r.valid_from) for r in promo} == {
-        ("V1", "D1", D(2022, 1, 1)), ("V1", "D2", D(2023, 12, 1)), ("V2", "D1", D(2024, 6, 1))}
+        ("V1", "D1", D(2022, 1, 1)), ("V1", "D2", D(2023, 12, 1)), ("V2", "D1", D(2024, 6, 1)),
+        ("V2", "D1", D(2024, 9, 1))}
     v1d1 = [r for r in rows if (r.product_id, r.customer_id) == ("V1", "D1")]
     assert v1d1[0].discount_rate == Decimal("0.100000") and v1d1[1].discount_rate == Decimal("0.050000")
     unrounded = Decimal("3000000") / Decimal("1.03") ** 3

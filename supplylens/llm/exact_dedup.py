@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.llm.frames import saved
+from supplylens.llm.frames import saved, with_plain_names
 from supplylens.llm.key_filter import filter_bits, repeated_keys_filter, with_probe
 
 
@@ -52,7 +52,8 @@ def copy_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with the columns of ``docs``; only possible copies are shuffled with their texts."""
-    rows = docs.select("*", text_digest(F.col(text_col)).alias("_digest"))
-    digests = saved(rows.select(id_col, "_digest"))
-    return (_with_groups(rows, digests, id_col).filter(F.col(id_col).eqNullSafe(F.col("_keep")))
-            .select(*docs.columns))
+    plain, names = with_plain_names(docs)
+    rows = plain.select("*", text_digest(F.col(names[text_col])).alias("_digest"))
+    digests = saved(rows.select(names[id_col], "_digest"))
+    kept = _with_groups(rows, digests, names[id_col]).filter(F.col(names[id_col]).eqNullSafe(F.col("_keep")))
+    return kept.select(*plain.columns).toDF(*docs.columns)

@@ -27,6 +27,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_plain_names(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns renamed so that they can't clash with others, and the new name of each."""
+    names = {name: f"column{n}" for n, name in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
 def with_small_batches(df: DataFrame) -> DataFrame:
     """``df`` itself, after limiting the session's Arrow batches to ``ROWS_PER_BATCH`` rows.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.llm.components import connected_components
-from supplylens.llm.frames import saved, with_small_batches
+from supplylens.llm.frames import saved, with_plain_names, with_small_batches
 from supplylens.llm.key_filter import filter_bits, keys_filter, with_probe
 from supplylens.llm.word_arrays import Words, mixed, row_slices
 
@@ -222,9 +222,11 @@ def _texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> Da
 
 
 def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of ``docs`` without those that have a near duplicate with a smaller id, and with a null id."""
-    gone = saved(near_duplicate_classes(docs, id_col, text_col).filter("NOT kept").select(id_col).distinct())
+    """The documents of ``docs`` without those that have a near duplicate with a smaller id; null ids stay."""
+    plain, names = with_plain_names(docs)
+    key = names[id_col]
+    gone = saved(near_duplicate_classes(plain, key, names[text_col]).filter("NOT kept").select(key).distinct())
     bits = filter_bits(gone.count())
-    probed = with_probe(docs, id_col, saved(keys_filter(gone, id_col, bits)), bits, "_maybe")
-    suspects = probed.filter("_maybe").join(gone, id_col, "left_anti").select(*docs.columns)
-    return probed.filter("NOT _maybe").select(*docs.columns).unionByName(suspects)
+    probed = with_probe(plain, key, saved(keys_filter(gone, key, bits)), bits, "_maybe")
+    suspects = probed.filter("_maybe").join(gone, key, "left_anti").select(*plain.columns)
+    return probed.filter("NOT _maybe").select(*plain.columns).unionByName(suspects).toDF(*docs.columns)

@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
 ALL_PAIRS_UP_TO = 16
-HEADS, MORE_HEADS = 3, 8
+HEADS, MORE_HEADS = 3, 64
 ROW_BITS = np.uint64(52)
 
 
@@ -151,8 +151,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and null texts are each alone. Rows that repeat an id belong to one class.
 
     Texts with equal shingles are one node. In a small bucket of equal bands all pairs
-    are compared; in a large one every text is compared with a few others, and those that stay outside
-    the bucket's largest class with many more.
+    are compared. In a large one every text is compared with a few others, and those that
+    stay outside the bucket's largest class with many more, others in each round, until a
+    round finds no new link.
     """
     marks = saved(with_small_batches(docs).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
                   .filter("id IS NOT NULL")
@@ -163,8 +164,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = saved(_links(_first_pairs(members), texts))
     large = saved(members.filter(F.col("n") > ALL_PAIRS_UP_TO).select("band", "id", "n"))
     classes = saved(connected_components(links))
-    links = links.unionByName(_links(_pairs_across(large, classes), texts))
-    classes = saved(connected_components(links))
+    number = 0
+    while True:
+        number += 1
+        links = saved(_links(_pairs_across(large, classes, number), texts))
+        if links.isEmpty():
+            break
+        known = classes.select(F.col("id").alias("a"), F.col("class").alias("b"))
+        classes = saved(connected_components(known.unionByName(links)))
     grouped = nodes.join(classes.withColumnRenamed("id", "node"), "node", "left").select(
         "print1", "print2", F.coalesce("class", "node").alias("class_id"))
     rows = marks.filter("n_shingles > 0").join(grouped, ["print1", "print2"]).select("id", "class_id")
@@ -194,18 +201,18 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     return pairs.select("p.*").unionByName(star).distinct()
 
 
-def _pairs_across(large: DataFrame, classes: DataFrame) -> DataFrame:
+def _pairs_across(large: DataFrame, classes: DataFrame, number: int) -> DataFrame:
     """For each large bucket, the nodes outside its largest class with about ``MORE_HEADS`` nodes of other classes.
 
-    A text meets others in each bucket that it is in, eight on average for a near
-    duplicate, and the sample differs between buckets.
+    A text meets others in each bucket that it is in, and the sample differs between
+    buckets and with the ``number`` of the round.
     """
     known = large.join(classes, "id", "left").select("band", "id", "n", F.coalesce("class", "id").alias("class"))
     main = (known.groupBy("band", "class").agg(F.count("*").alias("in"))
             .groupBy("band").agg(F.max_by("class", F.struct("in", "class")).alias("main"), F.count("*").alias("classes"))
             .filter("classes > 1").select("band", "main"))
     split = saved(known.join(main, "band"))
-    order = F.xxhash64("band", "id").cast("double") / 2.0**64 + 0.5
+    order = F.xxhash64("band", "id", F.lit(number)).cast("double") / 2.0**64 + 0.5
     heads = split.filter(order < F.lit(float(MORE_HEADS)) / F.col("n")).select(
         "band", F.col("id").alias("head"), F.col("class").alias("_class"))
     pairs = split.filter("class != main").join(heads, "band").filter("class != _class")

@@ -20,10 +20,14 @@ from supplylens.plans import (
     planning,
     procurement,
     profiling,
+    purchase_match,
     quality,
     reports,
     sales,
+    shipment_issue,
+    silver,
 )
+from supplylens.session import new_run_dir
 from supplylens.sources.catalog import PRIMARY_KEYS, SourceTables
 
 
@@ -595,3 +599,39 @@ def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def aggregate_by(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transport cost per stored cost type and billing month: sum, mean, count, min, max, median."""
     return profiling.transport_cost_by_type_and_month(_t(spark, source_dir).transport_cost)
+
+
+# --------------------------------------------------------------------------- written tables and checks of plans
+
+def policy_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the recommended stock policy per vehicle and site from the newest stored forecast."""
+    folder = new_run_dir(spark, "policy")
+    run_id = folder.rsplit("/", 1)[-1]
+    planning.policy_table(_t(spark, source_dir).demand_forecast, run_id).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored weekly forecasts against ordered units, per vehicle, site and weeks ahead."""
+    t = _t(spark, source_dir)
+    return planning.forecast_accuracy(t.demand_forecast, _order_lines(t.order_header, t.order_item))
+
+
+def three_way_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every purchase order against its receipts and payment, with the first discrepancy."""
+    t = _t(spark, source_dir)
+    return purchase_match.three_way_match(t.po_header, t.po_item)
+
+
+def issue_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write numbered shipment headers and lines for all planned orders; returns the lines."""
+    t = _t(spark, source_dir)
+    lines = _order_lines(t.order_header, t.order_item)
+    return shipment_issue.issue_shipments(lines, t.shipment_plan, new_run_dir(spark, "shipments"))
+
+
+def silver_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean sales lines and the quarantine of lines that break a reference rule; returns both."""
+    t = _t(spark, source_dir)
+    lines = silver.conformed_sales_lines(t.order_header, t.order_item, t.product_master, t.partner_master)
+    return silver.write_silver_sales_lines(lines, new_run_dir(spark, "silver-sales-lines"))

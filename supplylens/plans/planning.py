@@ -134,6 +134,14 @@ def best_policy(costs: DataFrame) -> DataFrame:
             .select("product_id", "site_id", "b.tolerance", "b.max_stock", "b.safety_stock", "b.total_cost"))
 
 
+def policy_table(forecast: DataFrame, run_id: str) -> DataFrame:
+    """The recommended policy per product and site, the snapshot it rests on, and the run that made it."""
+    latest = latest_forecast(forecast)
+    snapshots = latest.select("product_id", "site_id", "snapshot_date")
+    return (best_policy(policy_costs(latest)).join(snapshots, ["product_id", "site_id"])
+            .withColumn("run_id", F.lit(run_id)))
+
+
 # --------------------------------------------------------------------------- forecasting from orders
 
 def weekly_history(lines: DataFrame, to_last_week: bool = False) -> DataFrame:
@@ -202,6 +210,49 @@ FROM stats, last_week, (SELECT unnest([1, 2, 3, 4]) AS k)
 """
 
 
+def forecast_accuracy(forecast: DataFrame, lines: DataFrame) -> DataFrame:
+    """How well stored weekly forecasts met the ordered units, per product, site and weeks ahead.
+
+    Weeks between the first and the last with any order line are scored; a week without
+    lines of a product and site counts as zero demand. Repeated forecast rows count once.
+    """
+    weekly = (lines.groupBy("product_id", F.col("location_id").alias("site_id"),
+                            week_start("order_timestamp").alias("forecast_week"))
+              .agg(F.sum(zero_if_null("quantity")).cast("double").alias("_units")))
+    span = weekly.agg(F.min("forecast_week").alias("_first"), F.max("forecast_week").alias("_last"))
+    scored = forecast.distinct().join(F.broadcast(span), F.col("forecast_week").between(F.col("_first"), F.col("_last")))
+    actual = F.coalesce(F.col("_units"), F.lit(0.0))
+    rows = scored.join(weekly, ["product_id", "site_id", "forecast_week"], "left").select(
+        "product_id", "site_id", F.expr("int(datediff(forecast_week, snapshot_date) div 7)").alias("weeks_ahead"),
+        actual.alias("actual"), *[F.col(c).cast("double").alias(c) for c in ("mean", "p10", "p50", "p90")])
+
+    def loss(quantile: str, q: float) -> Column:
+        over = F.col("actual") - F.col(quantile)
+        return F.greatest(over * q, over * (q - 1.0))
+
+    return rows.groupBy("product_id", "site_id", "weeks_ahead").agg(
+        F.count("*").alias("forecasts"), F.avg(F.col("mean") - F.col("actual")).alias("bias"),
+        F.avg(F.abs(F.col("p50") - F.col("actual"))).alias("mean_absolute_error"),
+        F.avg(F.col("actual").between(F.col("p10"), F.col("p90")).cast("double")).alias("coverage"),
+        F.avg((loss("p10", 0.1) + loss("p50", 0.5) + loss("p90", 0.9)) / 3.0).alias("pinball_loss"))
+
+
+FORECAST_ACCURACY_SQL = with_ctes(LINES_CTE, """
+wk AS (SELECT product_id, location_id, CAST(date_trunc('week', order_timestamp) AS DATE) AS week,
+              SUM(COALESCE(quantity, 0)) AS units FROM lines GROUP BY ALL),
+f AS (SELECT DISTINCT * FROM demand_forecast),
+s AS (SELECT f.product_id, f.site_id, (f.forecast_week - f.snapshot_date) // 7 AS weeks_ahead,
+             CAST(COALESCE(wk.units, 0) AS DOUBLE) AS a, f.mean, f.p10, f.p50, f.p90
+      FROM f LEFT JOIN wk ON wk.product_id = f.product_id AND wk.location_id = f.site_id AND wk.week = f.forecast_week
+      WHERE f.forecast_week BETWEEN (SELECT min(week) FROM wk) AND (SELECT max(week) FROM wk))""") + """
+SELECT product_id, site_id, weeks_ahead, COUNT(*) AS forecasts, AVG(mean - a) AS bias,
+       AVG(abs(p50 - a)) AS mean_absolute_error, AVG(CASE WHEN a BETWEEN p10 AND p90 THEN 1.0 ELSE 0.0 END) AS coverage,
+       (AVG(greatest(0.1 * (a - p10), -0.9 * (a - p10))) + AVG(greatest(0.5 * (a - p50), -0.5 * (a - p50)))
+        + AVG(greatest(0.9 * (a - p90), -0.1 * (a - p90)))) / 3 AS pinball_loss
+FROM s GROUP BY ALL
+"""
+
+
 def pinball_loss(forecast: DataFrame, actual: DataFrame) -> DataFrame:
     """Mean pinball loss over P10, P50 and P90 of a forecast against actual weekly units."""
     j = forecast.join(actual, ["product_id", "site_id", "forecast_week"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,11 +62,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs that must survive executor loss write intermediate tables, streaming
-    checkpoints and staged copies below this folder, never to a machine-local one.
+    checkpoints and staged copies below this folder. Only a session in local mode,
+    where executors run on this machine, gets a fresh temporary folder if it has none.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="supplylens-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return path.rstrip("/")

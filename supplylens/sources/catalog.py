@@ -101,6 +101,14 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
 
+# Plans that other systems hand over: demand forecasts and the shipments planned for each order.
+PLAN_DDL: dict[str, str] = {
+    "demand_forecast": """product_id string, site_id string, snapshot_date date, forecast_week date,
+        mean decimal(18,4), p10 decimal(18,4), p50 decimal(18,4), p90 decimal(18,4)""",
+    "shipment_plan": """order_id string, shipment_seq int, carrier_id string, transportation_mode string,
+        planned_ship_date date""",
+}
+
 
 _SCHEMAS: dict[str, StructType] = {}
 
@@ -108,7 +116,7 @@ _SCHEMAS: dict[str, StructType] = {}
 def table_schema(name: str) -> StructType:
     """The declared ``StructType`` of a source table."""
     if name not in _SCHEMAS:
-        _SCHEMAS[name] = StructType.fromDDL(TABLE_DDL[name])
+        _SCHEMAS[name] = StructType.fromDDL((TABLE_DDL | PLAN_DDL)[name])
     return _SCHEMAS[name]
 
 
@@ -132,7 +140,7 @@ class SourceTables:
         return self.spark.read.schema(table_schema(name)).format(self.fmt).load(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_DDL:
+        if name in TABLE_DDL or name in PLAN_DDL:
             return self.table(name)
         raise AttributeError(name)
 

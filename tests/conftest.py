@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from supplylens.session import build_session
-from supplylens.sources.catalog import TABLE_NAMES
+from supplylens.sources.catalog import PLAN_DDL, TABLE_NAMES
 
 
 def data_root() -> str:
@@ -41,7 +41,7 @@ def odd_dir() -> str:
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, *PLAN_DDL]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

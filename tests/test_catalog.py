@@ -5,14 +5,14 @@ from __future__ import annotations
 import uuid
 
 from supplylens.plans import kpis
-from supplylens.sources.catalog import TABLE_NAMES, MetastoreTables, SourceTables, table_schema
+from supplylens.sources.catalog import PLAN_DDL, TABLE_NAMES, MetastoreTables, SourceTables, table_schema
 
 from conftest import assert_rows_equal, rows_of_spark
 
 
 def test_parquet_tables_have_the_declared_schema(spark, sf_dir):
     t = SourceTables(spark, sf_dir)
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, *PLAN_DDL]:
         assert t.table(name).schema == table_schema(name), name
 
 

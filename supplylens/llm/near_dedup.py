@@ -167,7 +167,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     number = 0
     while True:
         number += 1
-        links = saved(_links(_pairs_across(large, classes, number), texts))
+        links = saved(_links_across(large, classes, texts, number))
         if links.isEmpty():
             break
         known = classes.select(F.col("id").alias("a"), F.col("class").alias("b"))
@@ -201,11 +201,12 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     return pairs.select("p.*").unionByName(star).distinct()
 
 
-def _pairs_across(large: DataFrame, classes: DataFrame, number: int) -> DataFrame:
-    """For each large bucket, the nodes outside its largest class with about ``MORE_HEADS`` nodes of other classes.
+def _links_across(large: DataFrame, classes: DataFrame, texts: DataFrame, number: int) -> DataFrame:
+    """Links of the nodes outside each large bucket's largest class with about ``MORE_HEADS`` nodes of other classes.
 
     A text meets others in each bucket that it is in, and the sample differs between
-    buckets and with the ``number`` of the round.
+    buckets and with the ``number`` of the round. Each text is shuffled once for a bucket,
+    and the pairs go from the join straight to the comparison.
     """
     known = large.join(classes, "id", "left").select("band", "id", "n", F.coalesce("class", "id").alias("class"))
     main = (known.groupBy("band", "class").agg(F.count("*").alias("in"))
@@ -215,8 +216,10 @@ def _pairs_across(large: DataFrame, classes: DataFrame, number: int) -> DataFram
     order = F.xxhash64("band", "id", F.lit(number)).cast("double") / 2.0**64 + 0.5
     heads = split.filter(order < F.lit(float(MORE_HEADS)) / F.col("n")).select(
         "band", F.col("id").alias("head"), F.col("class").alias("_class"))
-    pairs = split.filter("class != main").join(heads, "band").filter("class != _class")
-    return pairs.select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).distinct()
+    heads = heads.join(texts.select(F.col("id").alias("head"), F.col("text").alias("text_b")), "head")
+    others = split.filter("class != main").select("band", "id", "class").join(texts, "id")
+    pairs = others.join(heads, "band").filter("class != _class")
+    return pairs.select("id", "head", "text", "text_b").mapInArrow(_similar_batches, "a bigint, b bigint")
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:

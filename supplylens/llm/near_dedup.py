@@ -29,7 +29,10 @@ SIMILARITY = 0.8
 BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
 ALL_PAIRS_UP_TO = 16
-HEADS, MORE_HEADS = 3, 64
+HEADS = 3
+#: About so many texts, and shingles in them, are compared with as many others at once.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
+COLUMNS = 2048
 ROW_BITS = np.uint64(52)
 
 
@@ -133,6 +136,68 @@ def _similar_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch(part.columns[:2], names=["a", "b"]).filter(pa.array(keep))
 
 
+def shared_weights(rows: np.ndarray, shingles: np.ndarray, counts: np.ndarray, texts: int,
+                   pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """For each (left, right) of ``pairs``, the weight that every left text shares with every other text on the right.
+
+    A shingle has a column for each count that occurs, which weighs as much as the step
+    from the count before. A text stands in the columns up to its own count, so that
+    products of these tables add up the smaller counts.
+    """
+    order = np.lexsort((counts, shingles))
+    rows, shingles, counts = rows[order], shingles[order], counts[order]
+    shared = [np.zeros((len(left), len(right))) for left, right in pairs]
+    if not len(rows):
+        return shared
+    begins = np.concatenate([[True], shingles[1:] != shingles[:-1]])
+    fresh = begins | np.concatenate([[True], counts[1:] != counts[:-1]])
+    column = np.cumsum(fresh) - 1
+    first = column[begins][np.cumsum(begins) - 1]
+    step = counts[fresh] - np.where(begins[fresh], 0, np.concatenate([[0], counts[fresh][:-1]]))
+    deep = column - first + 1
+    row = np.repeat(rows, deep)
+    column = np.repeat(first, deep) + np.arange(len(row)) - np.repeat(np.cumsum(deep) - deep, deep)
+    common = np.bincount(column) > 1
+    row, column, step = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]], step[common]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    kind = np.float32 if np.bincount(rows, counts).max() < 1 << 24 else np.float64
+    for a in range(0, len(step), COLUMNS):
+        part = slice(*np.searchsorted(column, [a, a + COLUMNS]))
+        table = np.zeros((texts, min(COLUMNS, len(step) - a)), kind)
+        table[row[part], column[part] - a] = 1
+        for sums, (left, right) in zip(shared, pairs):
+            sums += (table[left] * step[a: a + COLUMNS].astype(kind)) @ table[right].T
+    return shared
+
+
+def _class_links(block: pa.Table) -> pa.Table:
+    """The pairs (a, b) of classes with similar texts, among the texts of one or two parts of a bucket.
+
+    Texts of the bucket's largest class aren't compared with each other, nor are those of the same part if there are two.
+    """
+    texts, at = block["text"].combine_chunks(), []
+    for a, b in row_slices(texts):
+        rows, shingles, counts = shingle_counts(texts.slice(a, b - a))
+        at.append((rows + a, shingles, counts))
+    rows, shingles, counts = (np.concatenate(x) for x in zip(*at))
+    classes, part, outside = (block[name].to_numpy() for name in ("class", "part", "outside"))
+    here = part == part.min()
+    if here.all():
+        sides = [(outside, here)]
+    else:
+        sides = [(here & outside, ~here), (here & ~outside, ~here & outside)]
+    pairs = [(np.flatnonzero(left), np.flatnonzero(right)) for left, right in sides]
+    weight = np.bincount(rows, counts, len(texts))
+    found = [np.zeros((0, 2), np.int64)]
+    for shared, (left, right) in zip(shared_weights(rows, shingles, counts, len(texts), pairs), pairs):
+        near = shared / np.maximum(weight[left][:, None] + weight[right] - shared, 1) >= SIMILARITY
+        x, y = np.nonzero(near & (classes[left][:, None] != classes[right]))
+        found.append(np.stack([classes[left[x]], classes[right[y]]], axis=1))
+    links = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return pa.table({"a": links[:, 1], "b": links[:, 0]})
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -151,9 +216,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and null texts are each alone. Rows that repeat an id belong to one class.
 
     Texts with equal shingles are one node. In a small bucket of equal bands all pairs
-    are compared. In a large one every text is compared with a few others, and those that
-    stay outside the bucket's largest class with many more, others in each round, until a
-    round finds no new link.
+    are compared. In a large one every text is compared with a few others first, and then
+    those that stay outside the bucket's largest class with all others of the bucket.
     """
     marks = saved(with_small_batches(docs).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
                   .filter("id IS NOT NULL")
@@ -162,16 +226,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = _bucket_members(marks, nodes)
     texts = _texts_of(docs, members.select("id").distinct(), id_col, text_col)
     links = saved(_links(_first_pairs(members), texts))
-    large = saved(members.filter(F.col("n") > ALL_PAIRS_UP_TO).select("band", "id", "n"))
     classes = saved(connected_components(links))
-    number = 0
-    while True:
-        number += 1
-        links = saved(_links_across(large, classes, texts, number))
-        if links.isEmpty():
-            break
-        known = classes.select(F.col("id").alias("a"), F.col("class").alias("b"))
-        classes = saved(connected_components(known.unionByName(links)))
+    known = classes.select(F.col("id").alias("a"), F.col("class").alias("b"))
+    classes = saved(connected_components(known.unionByName(_links_across(members, classes, texts))))
     grouped = nodes.join(classes.withColumnRenamed("id", "node"), "node", "left").select(
         "print1", "print2", F.coalesce("class", "node").alias("class_id"))
     rows = marks.filter("n_shingles > 0").join(grouped, ["print1", "print2"]).select("id", "class_id")
@@ -182,12 +239,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def _bucket_members(marks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(band, id, heads, n) for the nodes of all buckets with two or more: some nodes to compare with, and the number of all."""
+    """(band, id, heads, n, weight) for the nodes of all buckets with two or more.
+
+    ``heads`` are some nodes to compare with, ``n`` and ``weight`` the numbers of all nodes and of their shingles.
+    """
     bands = (marks.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
-             .select("id", F.explode("bands").alias("band")))
+             .select("id", "n_shingles", F.explode("bands").alias("band")))
     heads = [F.min(F.struct(F.xxhash64("id", "band", F.lit(n)), "id"))["id"] for n in range(HEADS)]
-    buckets = bands.groupBy("band").agg(F.array(*heads).alias("heads"), F.count("*").alias("n")).filter("n > 1")
-    return saved(bands.join(buckets, "band"))
+    buckets = bands.groupBy("band").agg(F.array(*heads).alias("heads"), F.count("*").alias("n"),
+                                         F.sum("n_shingles").alias("weight")).filter("n > 1")
+    return saved(bands.drop("n_shingles").join(buckets, "band"))
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
@@ -201,25 +262,25 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     return pairs.select("p.*").unionByName(star).distinct()
 
 
-def _links_across(large: DataFrame, classes: DataFrame, texts: DataFrame, number: int) -> DataFrame:
-    """Links of the nodes outside each large bucket's largest class with about ``MORE_HEADS`` nodes of other classes.
+def _links_across(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between the classes of each large bucket, from all pairs of its texts that aren't both in its largest class.
 
-    A text meets others in each bucket that it is in, and the sample differs between
-    buckets and with the ``number`` of the round. Each text is shuffled once for a bucket,
-    and the pairs go from the join straight to the comparison.
+    A bucket is dealt into parts of about ``BLOCK_TEXTS`` texts, and each pair of parts is
+    compared in one task, whatever the bucket's size.
     """
-    known = large.join(classes, "id", "left").select("band", "id", "n", F.coalesce("class", "id").alias("class"))
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("weight") / BLOCK_SHINGLES))
+    large = members.filter(F.col("n") > ALL_PAIRS_UP_TO).select("band", "id", parts.alias("parts"))
+    known = large.join(classes, "id", "left").select("band", "id", "parts", F.coalesce("class", "id").alias("class"))
     main = (known.groupBy("band", "class").agg(F.count("*").alias("in"))
             .groupBy("band").agg(F.max_by("class", F.struct("in", "class")).alias("main"), F.count("*").alias("classes"))
             .filter("classes > 1").select("band", "main"))
-    split = saved(known.join(main, "band"))
-    order = F.xxhash64("band", "id", F.lit(number)).cast("double") / 2.0**64 + 0.5
-    heads = split.filter(order < F.lit(float(MORE_HEADS)) / F.col("n")).select(
-        "band", F.col("id").alias("head"), F.col("class").alias("_class"))
-    heads = heads.join(texts.select(F.col("id").alias("head"), F.col("text").alias("text_b")), "head")
-    others = split.filter("class != main").select("band", "id", "class").join(texts, "id")
-    pairs = others.join(heads, "band").filter("class != _class")
-    return pairs.select("id", "head", "text", "text_b").mapInArrow(_similar_batches, "a bigint, b bigint")
+    split = known.join(main, "band").select(
+        "band", "id", "class", "parts", (F.col("class") != F.col("main")).alias("outside"),
+        F.pmod(F.xxhash64("id", "band"), "parts").alias("part"))
+    each = split.join(texts, "id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    each = each.select("band", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
+                       "class", "part", "outside", "text")
+    return each.groupBy("band", "one", "two").applyInArrow(_class_links, "a bigint, b bigint")
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,8 @@ ROW_BITS = np.uint64(52)
 
 
 def shingle_counts(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, shingle, count) of at most 4,096 texts, in order; a text of fewer words has one shingle of all of them."""
-    words = Words(texts)
+    """(row, shingle, count) of at most 4,096 texts, in order and whatever their case; a text of fewer words has one shingle of all of them."""
+    words = Words(pc.utf8_lower(texts))
     sizes = np.diff(words.bounds)
     total = np.zeros(len(words.hash), np.uint64)
     for n in range(width):

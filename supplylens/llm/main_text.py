@@ -2,8 +2,8 @@
 
 Events of the standard library's HTML parser give the page's lines with their text and
 tags. The ratio of text to tags, smoothed with a Gaussian over neighbouring lines,
-parts the lines into content and surroundings; what the page itself marks as its
-article, navigation, advert or comments weighs more than the ratio.
+parts the lines into content and surroundings. What the page marks as an article weighs
+more, and such a mark settles short lines; marked navigation, adverts and comments are left out.
 """
 
 from __future__ import annotations
@@ -35,25 +35,36 @@ SURROUNDINGS = re.compile(
 CLOSED_BY_NEXT = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"},
                   "th": {"td", "th"}, "option": {"option"}}
 SIGMA = 1.0
+#: How much more the ratio of a line in a marked article counts.
+ARTICLE_WEIGHT = 2.0
 
 
 class PageLines(HTMLParser):
-    """Collects lines as [text pieces, tags, characters in links, inside an article]."""
+    """Collects lines as [text pieces, tags, characters in links, number of the article around it or 0]."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []
-        self.skipping = self.links = self.articles = 0
-        self.lines: list[list] = [[[], 0, 0, False]]
+        self.skipping = self.links = self.begun = 0
+        self.articles: list[int] = []
+        self.lines: list[list] = [[[], 0, 0, 0]]
+
+    def _article(self) -> int:
+        return self.articles[-1] if self.articles else 0
 
     def _line(self) -> None:
         if self.lines[-1][0] or self.lines[-1][1]:
-            self.lines.append([[], 0, 0, self.articles > 0])
-        self.lines[-1][3] = self.articles > 0
+            self.lines.append([[], 0, 0, 0])
+        self.lines[-1][3] = self._article()
 
     def _count(self, tag: str, by: int) -> None:
         self.links += by * (tag == "a")
-        self.articles += by * (tag in ("article", "main"))
+        if tag in ("article", "main"):
+            if by > 0:
+                self.begun += 1
+                self.articles.append(self.begun)
+            else:
+                self.articles.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -75,7 +86,7 @@ class PageLines(HTMLParser):
         self.skipping += skip
         self._count(tag, 1)
         if tag in BLOCKS:
-            self.lines[-1][3] = self.articles > 0
+            self.lines[-1][3] = self._article()
 
     def handle_endtag(self, tag: str) -> None:
         depth = next((n for n in range(len(self.open) - 1, -1, -1) if self.open[n][0] == tag), None)
@@ -106,23 +117,23 @@ def smoothed(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
 def main_text(html: str) -> str:
     """The article's blocks, joined by line breaks; white space within a block becomes one space.
 
-    Where a page marks an article, all of its lines that aren't marked as surroundings
-    belong to the text. Elsewhere a line does if its smoothed text-to-tag ratio exceeds
-    the threshold, half of the page's standard deviation, and most of it is no link.
+    A line belongs to the text if its smoothed text-to-tag ratio exceeds the threshold,
+    half of the page's standard deviation, and most of it is no link. Lines in a marked
+    article weigh more. Where most of an article's text belongs, its other lines do too.
     """
     page = PageLines()
     page.feed(html)
     page.close()
-    lines = [(" ".join("".join(pieces).split()), tags, linked, inside) for pieces, tags, linked, inside in page.lines]
+    lines = [(" ".join("".join(pieces).split()), tags, linked, article) for pieces, tags, linked, article in page.lines]
     lines = [line for line in lines if line[0]]
-    marked = [text for text, _, _, inside in lines if inside]
-    if marked:
-        return "\n".join(marked)
     if not lines:
         return ""
-    ratio = smoothed(np.array([len(text) / max(1, tags) for text, tags, _, _ in lines], float))
-    dense = ratio >= 0.5 * ratio.std()
-    return "\n".join(text for (text, _, linked, _), good in zip(lines, dense) if good and 2 * linked <= len(text))
+    size, tags, linked, article = (np.array(x) for x in zip(*((len(text), *rest) for text, *rest in lines)))
+    ratio = smoothed(size / np.maximum(1, tags) * np.where(article > 0, ARTICLE_WEIGHT, 1.0))
+    good = (ratio >= 0.5 * ratio.std()) & (2 * linked <= size)
+    whole = 2 * np.bincount(article, size * good) > np.bincount(article, size)
+    good |= (article > 0) & whole[article]
+    return "\n".join(text for (text, *_), kept in zip(lines, good) if kept)
 
 
 def extract_text(html: Column) -> Column:

@@ -56,6 +56,8 @@ def test_main_text_leaves_out_the_surroundings():
     body = "".join(f"<p>{'Words of the story go on. ' * 12}</p>" for _ in range(4))
     found = main_text(f"<div><a>one</a><a>two</a><a>three</a></div><div>{body}</div>")
     assert found.count("\n") == 3 and "one" not in found
+    teaser = "<article><a href=/next>Read this next</a></article>"
+    assert main_text(f"<div>{body}</div>{teaser}").count("Words of the story go on. " * 11) == 4
 
 
 def test_toxicity_learns_from_labels_and_scores_odd_texts(spark):

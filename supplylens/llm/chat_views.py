@@ -31,7 +31,9 @@ def speaker_views(turns: DataFrame, turns_per_view: int = TURNS_PER_VIEW, conv_c
     Columns: the dialogue's id, ``part``, ``speaker``, ``n_turns``, ``text`` and
     ``loss_spans``, an array of (start, end) in code points, end exclusive, that covers
     the speaker's own messages. A dialogue is cut into parts of ``turns_per_view`` turn
-    numbers, so no task gathers more than a part of it.
+    numbers, so no task gathers all of its turns. Each part has a view for every speaker of
+    the dialogue and opens with the system messages of the parts before it, which
+    ``n_turns`` leaves out.
 
     Rows repeated exactly count once. Turns with equal numbers follow by role and text,
     turns without a number come first in part 0. A null role is the speaker
@@ -46,9 +48,14 @@ def speaker_views(turns: DataFrame, turns_per_view: int = TURNS_PER_VIEW, conv_c
         F.coalesce(F.floor(F.col(turn_col) / turns_per_view), F.lit(0)).alias("part"))
     parts = clean.groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    speakers = F.expr(f"filter(array_distinct(turns.role), r -> r != '{SYSTEM}')")
-    views = parts.select("conv_id", "part", F.explode(speakers).alias("speaker"), "turns")
-    views = views.withColumn("pieces", F.expr(f"transform(turns, t -> {_render('t', 'speaker')})"))
+    system = F.when(F.col("role") == SYSTEM, F.struct("part", "turn", "role", "text"))
+    dialogues = clean.groupBy(F.col("conv_id").alias("_conv_id")).agg(
+        F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"),
+        F.array_sort(F.collect_set(system)).alias("system"))
+    views = parts.join(dialogues, F.col("conv_id").eqNullSafe(F.col("_conv_id"))).select(
+        "conv_id", "part", F.explode("speakers").alias("speaker"), "turns",
+        F.expr("concat(transform(filter(system, s -> s.part < part), s -> struct(s.turn, s.role, s.text)), turns)").alias("shown"))
+    views = views.withColumn("pieces", F.expr(f"transform(shown, t -> {_render('t', 'speaker')})"))
     spans = F.expr("""
         aggregate(pieces, struct(0 AS at, CAST(array() AS array<struct<start: int, end: int>>) AS spans),
             (done, p) -> struct(

@@ -87,7 +87,9 @@ def test_each_speaker_becomes_the_assistant(spark):
         [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, "ann", None),
          (1, 2, "bob", "Hello"), (1, 300, None, "late")], "conv_id int, turn int, role string, text string")
     rows = {(r.part, r.speaker): r for r in speaker_views(turns).collect()}
-    assert set(rows) == {(0, "ann"), (0, "bob"), (1, "unknown")}
+    assert set(rows) == {(part, speaker) for part in (0, 1) for speaker in ("ann", "bob", "unknown")}
+    assert rows[1, "unknown"].text == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nlate<|im_end|>\n"
+    assert rows[1, "ann"].text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and not rows[1, "ann"].loss_spans
     bob = rows[0, "bob"]
     assert bob.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi <| im_end|><|im_end|>\n"
                         "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=ann\n<|im_end|>\n")

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 
 from supplylens.llm.word_arrays import Words, row_slices
 
-WINDOW, STRIDE = 24, 16
+#: Windows overlap by half, so that each phrase of up to 13 words is whole in one of them.
+WINDOW, STRIDE = 24, 12
 WORD_SLOTS, TRIGRAM_SLOTS = 1 << 13, 1 << 13
 WIDTH, HIDDEN = 12, 8
 

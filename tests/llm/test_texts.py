@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +18,7 @@ from supplylens.llm.personal_data import span_report
 from supplylens.llm.token_ids import encode_documents
 from supplylens.llm.top_matches import top_matches
 from supplylens.llm.toxicity import toxicity_report
+from supplylens.llm.window_network import features
 
 
 def test_token_ids_are_those_of_the_tokenizers_library(spark):
@@ -81,6 +83,13 @@ def test_toxicity_learns_from_labels_and_scores_odd_texts(spark):
     assert {r.score for r in toxicity_report(docs, labels.filter("toxic = 0")).collect()} == {0.0}
 
 
+def test_every_phrase_of_half_a_window_is_whole_in_one():
+    f = features(pa.array([" ".join(map(str, range(n))) for n in (1, 24, 25, 100)]))
+    for text, n in enumerate((1, 24, 25, 100)):
+        windows = [set(w) for w in f.windows[f.text == text] - (0, 1, 25, 50)[text]]
+        assert all(any(set(range(k, min(n, k + 12))) <= w for w in windows) for k in range(max(1, n - 11)))
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # Made-up dialogue.
     turns = spark.createDataFrame(

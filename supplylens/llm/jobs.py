@@ -13,6 +13,7 @@ from supplylens.llm import (
     mixing,
     near_dedup,
     personal_data,
+    piece_ids,
     token_ids,
     top_matches,
     toxicity,
@@ -37,6 +38,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_ids.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text")).drop("token_ids")
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for a vocabulary of merged pieces, each text with an end id."""
+    return piece_ids.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text")).drop("piece_ids")
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that stand in an earlier one, and where those were."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))

@@ -73,21 +73,26 @@ def _node(at: Column) -> Column:
     return F.xxhash64("back", F.substring(F.col("text"), F.lit(1), at))
 
 
-def _edges(walkers: DataFrame) -> DataFrame:
-    """The tries' edges: (key, letter, child, other, other_n).
+def _edges(walkers: DataFrame, over: bool) -> DataFrame:
+    """Edges of the tries: (key, child, other, other_n), and ``other_letter`` if ``over``.
 
-    From a node, an edge takes the next letters of a word to the node ``child``, or to the
-    end of the word ``other``. Edges with a ``letter`` pass over that letter first.
+    An edge takes the next letters of a word to the node ``child``, or to the end of the
+    word ``other``. Those ``over`` a letter pass that first. Edges in both senses are for
+    the first level; all others begin at least two letters after the middle of the word.
     """
-    places = walkers.withColumn("at", F.explode(F.sequence(F.col("start"), F.char_length("text"))))
-    both = places.withColumn("over", F.explode(F.when(F.col("at") < F.char_length("text"), F.array(F.lit(0), F.lit(1)))
-                                               .otherwise(F.array(F.lit(0)))))
-    begin = F.col("at") + F.col("over")
-    left = F.char_length("text") - begin
+    size = F.char_length("text")
+    first, last = (F.col("start"), size) if over else (F.col("start") + 2, size - 1)
+    places = walkers.filter(first <= last).withColumn("at", F.explode(F.sequence(first, last)))
+    passed = F.lit(0)
+    if over:
+        places = places.withColumn("over", F.explode(F.when(F.col("at") < size, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+        passed = F.col("over")
+    begin = F.col("at") + passed
+    left = size - begin
     ends = left <= 2
-    return both.select(
-        _edge_key(_node(F.col("at")), F.col("text"), begin).alias("key"),
-        F.when(F.col("over") == 1, F.substring(F.col("text"), F.col("at") + 1, F.lit(1))).alias("letter"),
+    letter = [F.when(F.col("over") == 1, F.substring(F.col("text"), F.col("at") + 1, F.lit(1))).alias("other_letter")] if over else []
+    return places.select(
+        _edge_key(_node(F.col("at")), F.col("text"), begin).alias("key"), *letter,
         F.when(~ends, _node(begin + _step(left))).alias("child"),
         F.when(ends, F.col("text")).alias("other"), F.when(ends, F.col("n")).alias("other_n"))
 
@@ -104,9 +109,7 @@ def _short_neighbours(words: DataFrame) -> DataFrame:
     """(word, near, near_n): the neighbours with as many letters or one letter less, by walks through the tries."""
     walkers = _walkers(words)
     parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = saved(_edges(walkers).repartition(parts, "key").distinct())
-    plain = edges.filter("letter IS NULL").drop("letter")
-    over = edges.withColumnRenamed("letter", "other_letter")
+    over, plain = (_edges(walkers, first).repartition(parts, "key").distinct() for first in (True, False))
     # Of a double letter the last is dropped, so that every neighbour is met once.
     follows = F.substring(F.col("text"), F.col("at") + 1, F.lit(1))
     allowed = F.when(F.col("other_letter").isNull(), F.col("letter") != follows).otherwise(F.col("letter") != F.col("other_letter"))

@@ -38,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from supplylens.session import CLUSTER_CONF, RECOMMENDED_CONF
-    from supplylens.sources.sinks import publish_table, write_csv
+    from supplylens.sources.sinks import write_csv
+    from supplylens.sources.versions import publish_table
 
     builder = SparkSession.builder.appName(f"supplylens-{args.job}")
     if args.master:
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.csv:
         write_csv(result, args.output)
     else:
-        publish_table(result, args.output)
+        print(f"written to {publish_table(result, args.output)}")
     return 0
 
 

@@ -8,11 +8,14 @@ their output folder from the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylens.operators.lines import order_lines as _order_lines
 from supplylens.plans import (
     bom,
+    gold,
     inventory,
     kpis,
     logistics,
@@ -27,7 +30,7 @@ from supplylens.plans import (
     shipment_issue,
     silver,
 )
-from supplylens.session import new_run_dir
+from supplylens.session import new_run_dir, shared_dir
 from supplylens.sources.catalog import PRIMARY_KEYS, SourceTables
 
 
@@ -635,3 +638,28 @@ def silver_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     lines = silver.conformed_sales_lines(t.order_header, t.order_item, t.product_master, t.partner_master)
     return silver.write_silver_sales_lines(lines, new_run_dir(spark, "silver-sales-lines"))
+
+
+def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main KPIs of each month, from the newest finished Gold run over these sources; makes one if there is none."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return gold.kpi_scorecard(spark, source_dir, f"{shared_dir(spark)}/gold-{source}")
+
+
+def replenishment_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn demand, choose the cheapest stock policy and propose orders against current stock; writes all three."""
+    t = _t(spark, source_dir)
+    return planning.replenishment_run(_order_lines(t.order_header, t.order_item), t.inventory_monthly,
+                                      new_run_dir(spark, "replenishment"))
+
+
+def material_requirements_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Component requirements per plant and supplier for the next four weeks of forecast demand."""
+    t = _t(spark, source_dir)
+    return planning.material_requirements_plan(t.demand_forecast, t.inventory_monthly, t.bom_line)
+
+
+def vehicles_without_bom(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles to build that no parts are planned for, since the plant has no bill of materials for them."""
+    t = _t(spark, source_dir)
+    return planning.vehicles_without_bom(t.demand_forecast, t.inventory_monthly, t.bom_line)

@@ -9,6 +9,7 @@ multi-level explosion.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,40 +48,73 @@ class BomCycleError(ValueError):
     """The bill of materials contains a cycle, so it cannot be fully expanded."""
 
 
-def flatten_bom(bom_line: DataFrame) -> DataFrame:
-    """(product, site) -> leaf component and total quantity per unit, through every level.
+def _settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once, where the session has a folder for checkpoints."""
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
+
 
-    Expands the (small) BOM level by level: a component that has its own BOM rows
-    at the same site is replaced by its components, multiplied through. Stops when
-    no assembly is left. Each branch carries its path, and ``BomCycleError`` is raised
-    at the first item that repeats on one. Products are exact to twelve decimals.
+def assembly_levels(bom_line: DataFrame) -> list[DataFrame]:
+    """The items with components of their own as (site_id, item), in an order that puts every item after all that contain it.
+
+    Each element holds the items that only items of earlier elements contain. Raises
+    ``BomCycleError`` when the items left over contain each other.
+    """
+    left = _settled(bom_line.select("site_id", F.col("product_id").alias("item"), F.col("component_product_id").alias("part"))
+                    .filter("item IS NOT NULL AND site_id IS NOT NULL").distinct())
+    levels = []
+    while not left.isEmpty():
+        contained = left.select("site_id", F.col("part").alias("item")).distinct()
+        tops = _settled(left.select("site_id", "item").distinct().join(contained, ["site_id", "item"], "left_anti"))
+        if tops.isEmpty():
+            some = ", ".join(sorted({row["item"] for row in left.join(contained, ["site_id", "item"], "left_semi").take(10)}))
+            raise BomCycleError(f"bill of materials has a cycle; among its items or their parts: {some}")
+        levels.append(tops)
+        left = _settled(left.join(tops, ["site_id", "item"], "left_anti"))
+    return levels
+
+
+def leaf_requirements(needs: DataFrame, bom_line: DataFrame, keys: Sequence[str] = (), part_cols: Sequence[str] = ()) -> DataFrame:
+    """Components without components of their own that ``needs`` (site_id, item, quantity) come to, with exact sums.
+
+    Returns ``keys``, site_id, item, ``part_cols`` and quantity. Needs are kept apart by
+    ``keys``. ``part_cols`` are columns of the BOM row that lists the component. Items are
+    taken apart level by level, each after all that contain it, and equal ones are added
+    up first: a part shared by many assemblies is one row, and is taken apart once. Items
+    without a bill at their site are left out. Products are exact to twelve decimals.
     """
-    edges = bom_line.select("product_id", "site_id", "component_product_id",
-                            F.col("component_quantity_per").cast("decimal(13,4)").alias("per"))
-    parents = edges.select(F.col("product_id").alias("component_product_id"), "site_id").distinct()
-    parents = broadcast_if_bounded(parents.withColumn("_has_children", F.lit(True)), BOM_BROADCAST_ROWS)
-    frontier = edges.withColumn("per", F.col("per").cast("decimal(24,12)")).withColumn(
-        "_path", F.array("product_id", "component_product_id"))
-    leaves = None
-    while True:
-        marked = frontier.join(parents, ["component_product_id", "site_id"], "left")
-        leaf = marked.filter(F.col("_has_children").isNull()).drop("_has_children", "_path")
-        leaves = leaf if leaves is None else leaves.unionByName(leaf)
-        inner = marked.filter(F.col("_has_children").isNotNull()).drop("_has_children")
-        if inner.isEmpty():
-            return (leaves.groupBy("product_id", "site_id", "component_product_id")
-                    .agg(F.sum("per").alias("per")))
-        children = edges.select(F.col("product_id").alias("component_product_id"), "site_id",
-                                F.col("component_product_id").alias("_child"), F.col("per").alias("_per"))
-        frontier = (inner.join(children, ["component_product_id", "site_id"])
-                    .select("product_id", "site_id", F.col("_child").alias("component_product_id"),
-                            (F.col("per") * F.col("_per")).cast("decimal(24,12)").alias("per"),
-                            F.concat("_path", F.array("_child")).alias("_path")))
-        if frontier.sparkSession.sparkContext.getCheckpointDir():
-            frontier = frontier.checkpoint()
-        repeated = frontier.filter(F.size(F.array_distinct("_path")) < F.size("_path")).first()
-        if repeated:
-            raise BomCycleError("bill of materials has a cycle: " + " > ".join(repeated["_path"]))
+    levels = assembly_levels(bom_line)
+    quantity = "decimal(24,12)"
+    group = [*keys, "site_id", "item", *part_cols]
+    types = dict(bom_line.dtypes)
+    open_needs = needs.select(*keys, "site_id", "item", *[F.lit(None).cast(types[c]).alias(c) for c in part_cols],
+                              F.col("quantity").cast(quantity).alias("quantity"))
+    if not levels:
+        return open_needs.limit(0)
+    assemblies = broadcast_if_bounded(_settled(reduce(DataFrame.unionByName, [
+        level.withColumn("level", F.lit(n)) for n, level in enumerate(levels)])), BOM_BROADCAST_ROWS)
+    parts = broadcast_if_bounded(bom_line.select(
+        "site_id", F.col("product_id").alias("item"), F.col("component_product_id").alias("part"),
+        F.col("component_quantity_per").cast("decimal(13,4)").alias("per"), *[F.col(c).alias(f"part_{c}") for c in part_cols]),
+        BOM_BROADCAST_ROWS)
+    open_needs = open_needs.join(assemblies, ["site_id", "item"])
+    for n in range(len(levels)):
+        here = open_needs.filter(F.col("level") == n).drop("level", *part_cols)
+        found = (here.join(parts, ["site_id", "item"])
+                 .select(*keys, "site_id", F.col("part").alias("item"), *[F.col(f"part_{c}").alias(c) for c in part_cols],
+                         (F.col("quantity") * F.col("per")).cast(quantity).alias("quantity"))
+                 .join(assemblies, ["site_id", "item"], "left"))
+        # Who lists a part matters only where it is taken no further.
+        found = found.withColumns({c: F.when(F.col("level").isNull(), F.col(c)) for c in part_cols})
+        open_needs = _settled(open_needs.filter(F.col("level").isNull() | (F.col("level") > n)).unionByName(found)
+                              .groupBy(*group, "level").agg(F.sum("quantity").cast(quantity).alias("quantity")))
+    return open_needs.select(*group, "quantity")
+
+
+def flatten_bom(bom_line: DataFrame) -> DataFrame:
+    """(product, site) -> leaf component and total quantity per unit, through every level."""
+    one = bom_line.select("product_id", "site_id", F.col("product_id").alias("item"), F.lit(1).alias("quantity")).distinct()
+    return leaf_requirements(one, bom_line, ["product_id"]).select(
+        "product_id", "site_id", F.col("item").alias("component_product_id"), F.col("quantity").alias("per"))
 
 
 def multi_level_requirements(lines: DataFrame, bom_line: DataFrame) -> DataFrame:

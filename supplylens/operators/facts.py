@@ -38,20 +38,28 @@ def po_lines(po_header: DataFrame, po_item: DataFrame, columns: list[str],
     return item.join(header, "purchase_order_id", "inner")
 
 
-def material_spend(po_header: DataFrame, po_item: DataFrame, material_type: str,
-                   by_product: bool = False) -> DataFrame:
-    """Sum of ``line_subtotal_ex_tax`` of one material type by PO month (and product).
+def monthly_spend(po_header: DataFrame, po_item: DataFrame) -> DataFrame:
+    """Purchases summed once for every use: (year_month, product_id, material_type, spend), without tax.
 
-    With ``by_product`` lines without a vehicle are left out.
+    It has a row per vehicle and month, however many purchase lines there are, so
+    company, vehicle and material figures are roll-ups of it.
     """
-    lines = (po_lines(po_header, po_item, ["material_type", "product_id", "line_subtotal_ex_tax"])
-             .filter(F.col("material_type") == material_type))
+    return (po_lines(po_header, po_item, ["material_type", "product_id", "line_subtotal_ex_tax"])
+            .groupBy(year_month("order_date").alias("year_month"), "product_id", "material_type")
+            .agg(F.sum("line_subtotal_ex_tax").cast(MONEY).alias("spend")))
+
+
+def material_spend(spend: DataFrame, material_type: str, by_product: bool = False) -> DataFrame:
+    """``monthly_spend`` of one material type by month (and product).
+
+    With ``by_product`` purchases without a vehicle are left out.
+    """
+    rows = spend.filter(F.col("material_type") == material_type)
     keys = ["year_month"]
     if by_product:
-        lines = lines.filter(F.col("product_id").isNotNull())
+        rows = rows.filter(F.col("product_id").isNotNull())
         keys = ["product_id", "year_month"]
-    return (lines.withColumn("year_month", year_month("order_date"))
-            .groupBy(*keys).agg(F.sum("line_subtotal_ex_tax").cast(MONEY).alias("spend")))
+    return rows.groupBy(*keys).agg(F.sum("spend").cast(MONEY).alias("spend"))
 
 
 def gross_pay(payroll_record: DataFrame) -> DataFrame:

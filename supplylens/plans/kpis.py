@@ -10,7 +10,7 @@ are rounded to 6 places and are NULL on a zero denominator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.columns import is_blank, norm_text, ratio, year_month, zero_if_null
@@ -18,6 +18,7 @@ from supplylens.operators.facts import (
     MONEY,
     gross_pay,
     material_spend,
+    monthly_spend,
     po_lines,
     priced_order_lines,
     product_flags,
@@ -38,11 +39,16 @@ def _priced(order_header: DataFrame, order_item: DataFrame, price_condition: Dat
     return priced if priced is not None else priced_order_lines(order_header, order_item, price_condition)
 
 
+def _spend(po_header: DataFrame, po_item: DataFrame, spend: DataFrame | None) -> DataFrame:
+    """The monthly purchases: ``spend`` when a caller already summed them."""
+    return spend if spend is not None else monthly_spend(po_header, po_item)
+
+
 # --------------------------------------------------------------------------- margins
 
 def gross_margin_by_product(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
                             po_header: DataFrame, po_item: DataFrame, product_master: DataFrame,
-                            priced: DataFrame | None = None) -> DataFrame:
+                            priced: DataFrame | None = None, spend: DataFrame | None = None) -> DataFrame:
     """Monthly revenue and gross margin rate per vehicle.
 
     One row per product and month with sales lines or direct spend; a missing side
@@ -50,7 +56,7 @@ def gross_margin_by_product(order_header: DataFrame, order_item: DataFrame, pric
     """
     revenue = (_priced(order_header, order_item, price_condition, priced)
                .groupBy("product_id", "year_month").agg(F.sum("revenue").alias("revenue")))
-    spend = material_spend(po_header, po_item, "direct", by_product=True)
+    spend = material_spend(_spend(po_header, po_item, spend), "direct", by_product=True)
     both = revenue.join(spend, ["product_id", "year_month"], "full_outer")
     return (both.join(product_names(product_master), "product_id", "left")
             .select("product_id", "product_name", "year_month",
@@ -171,17 +177,18 @@ def _rotation(values: DataFrame, spend: DataFrame, keys: list[str]) -> DataFrame
 
 
 def inventory_rotation(inventory_monthly: DataFrame, price_condition: DataFrame, po_header: DataFrame,
-                       po_item: DataFrame) -> DataFrame:
+                       po_item: DataFrame, spend: DataFrame | None = None) -> DataFrame:
     """Monthly inventory rotation in days: month-end stock value / direct spend x 30."""
     values = inventory_value(inventory_monthly, price_condition)
-    return _rotation(values, material_spend(po_header, po_item, "direct"), ["year_month"])
+    return _rotation(values, material_spend(_spend(po_header, po_item, spend), "direct"), ["year_month"])
 
 
 def inventory_rotation_by_product(inventory_monthly: DataFrame, price_condition: DataFrame, po_header: DataFrame,
-                                  po_item: DataFrame, product_master: DataFrame) -> DataFrame:
+                                  po_item: DataFrame, product_master: DataFrame,
+                                  spend: DataFrame | None = None) -> DataFrame:
     """Monthly inventory rotation in days per vehicle."""
     values = inventory_value(inventory_monthly, price_condition)
-    out = _rotation(values, material_spend(po_header, po_item, "direct", by_product=True),
+    out = _rotation(values, material_spend(_spend(po_header, po_item, spend), "direct", by_product=True),
                     ["product_id", "year_month"])
     return (out.join(product_names(product_master), "product_id", "left")
             .select("product_id", "product_name", "year_month", "monthly_cogs", "inventory_value",
@@ -225,36 +232,41 @@ INVENTORY_ROTATION_BY_PRODUCT_SQL = _rotation_sql("product_id, year_month", True
 
 # --------------------------------------------------------------------------- EBITDA
 
-def monthly_operating_expenses(po_header: DataFrame, po_item: DataFrame, payroll_record: DataFrame) -> DataFrame:
-    """Indirect spend by PO month plus gross pay by pay period."""
-    indirect = material_spend(po_header, po_item, "indirect").select("year_month", F.col("spend").alias("amount"))
-    pay = gross_pay(payroll_record).select(F.col("payment_period").alias("year_month"),
-                                           F.col("gross_pay").alias("amount"))
-    return (indirect.unionByName(pay).groupBy("year_month")
-            .agg(F.sum("amount").cast(MONEY).alias("operating_expenses")))
+def _amounts(sales: DataFrame, po_header: DataFrame, po_item: DataFrame, payroll_record: DataFrame,
+             spend: DataFrame | None) -> DataFrame:
+    """Revenue, direct spend and operating expenses as rows (year_month, product_id, overhead, revenue, direct, opex).
+
+    Purchases are read once and each row's type decides what it counts as. ``overhead``
+    marks what belongs to no vehicle: indirect purchases and pay.
+    """
+    zero = F.lit(0).cast(MONEY)
+    none = F.lit(None).cast("string")
+    revenue = sales.select("year_month", "product_id", F.lit(False).alias("overhead"), _money("revenue").alias("revenue"),
+                           zero.alias("direct"), zero.alias("opex"))
+    indirect = F.col("material_type") == "indirect"
+    bought = (_spend(po_header, po_item, spend).filter(F.col("material_type").isin("direct", "indirect"))
+              .select("year_month", F.when(~indirect, F.col("product_id")).alias("product_id"), indirect.alias("overhead"),
+                      zero.alias("revenue"), F.when(indirect, zero).otherwise(_money("spend")).alias("direct"),
+                      F.when(indirect, _money("spend")).otherwise(zero).alias("opex")))
+    pay = gross_pay(payroll_record).select(F.col("payment_period").alias("year_month"), none.alias("product_id"),
+                                           F.lit(True).alias("overhead"), zero.alias("revenue"), zero.alias("direct"),
+                                           F.col("gross_pay").alias("opex"))
+    return revenue.unionByName(bought).unionByName(pay)
 
 
 def monthly_ebitda(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
                    po_header: DataFrame, po_item: DataFrame, payroll_record: DataFrame,
-                   priced: DataFrame | None = None) -> DataFrame:
+                   priced: DataFrame | None = None, spend: DataFrame | None = None) -> DataFrame:
     """Monthly revenue, gross margin, operating expenses and EBITDA for the company.
 
     Signed monthly amounts from the three sources are unioned and summed in one
     aggregation, so a month present in any source gets a row, with 0 elsewhere.
     """
-    zero = F.lit(0).cast(MONEY)
-    revenue = (_priced(order_header, order_item, price_condition, priced)
-               .select("year_month", F.col("revenue").cast(MONEY).alias("revenue"), zero.alias("direct"),
-                       zero.alias("opex")))
-    direct = material_spend(po_header, po_item, "direct").select(
-        "year_month", zero.alias("revenue"), F.col("spend").alias("direct"), zero.alias("opex"))
-    opex = monthly_operating_expenses(po_header, po_item, payroll_record).select(
-        "year_month", zero.alias("revenue"), zero.alias("direct"), F.col("operating_expenses").alias("opex"))
-    sums = (revenue.unionByName(direct).unionByName(opex).groupBy("year_month")
-            .agg(F.sum("revenue").alias("revenue"), F.sum("direct").alias("direct"), F.sum("opex").alias("opex")))
+    sales = _priced(order_header, order_item, price_condition, priced)
+    sums = _amounts(sales, po_header, po_item, payroll_record, spend).groupBy("year_month").agg(
+        *[F.sum(c).cast(MONEY).alias(c) for c in ("revenue", "direct", "opex")])
     margin = (F.col("revenue") - F.col("direct")).cast(MONEY)
-    return sums.select("year_month", F.col("revenue").cast(MONEY).alias("revenue"),
-                       margin.alias("gross_margin_amount"), F.col("opex").cast(MONEY).alias("operating_expenses"),
+    return sums.select("year_month", "revenue", margin.alias("gross_margin_amount"), F.col("opex").alias("operating_expenses"),
                        (margin - F.col("opex")).cast(MONEY).alias("ebitda"))
 
 
@@ -282,33 +294,28 @@ FROM mon
 
 def ebitda_by_product(order_header: DataFrame, order_item: DataFrame, price_condition: DataFrame,
                       po_header: DataFrame, po_item: DataFrame, payroll_record: DataFrame,
-                      product_master: DataFrame, priced: DataFrame | None = None) -> DataFrame:
+                      product_master: DataFrame, priced: DataFrame | None = None,
+                      spend: DataFrame | None = None) -> DataFrame:
     """Monthly EBITDA per vehicle, operating expenses allocated by revenue share.
 
     A month with zero total revenue but with expenses gets one extra row with a NULL
     product holding all of them, so the months still sum to the company figure.
+    Each month is a window over one row per vehicle.
     """
-    revenue = (_priced(order_header, order_item, price_condition, priced)
-               .groupBy("product_id", "year_month").agg(F.sum("revenue").alias("revenue")))
-    spend = material_spend(po_header, po_item, "direct", by_product=True)
-    opex = monthly_operating_expenses(po_header, po_item, payroll_record)
-    rows = (revenue.join(spend, ["product_id", "year_month"], "full_outer")
-            .select("product_id", "year_month", _money("revenue").alias("revenue"), _money("spend").alias("spend")))
-    month_revenue = rows.groupBy("year_month").agg(F.sum("revenue").alias("month_revenue"))
-    months = month_revenue.join(opex, "year_month", "full_outer").select(
-        "year_month", _money("month_revenue").alias("month_revenue"), _money("operating_expenses").alias("month_opex"))
-    allocated = (rows.join(months, "year_month", "left")
-                 .withColumn("operating_expenses",
-                             F.when(F.col("month_revenue") != 0,
-                                    F.round(F.col("month_opex") * F.col("revenue") / F.col("month_revenue"), 2))
-                             .otherwise(F.lit(0)).cast(MONEY)))
-    unallocated = (months.filter((F.col("month_revenue") == 0) & (F.col("month_opex") != 0))
-                   .select(F.lit(None).cast("string").alias("product_id"), "year_month",
-                           F.lit(0).cast(MONEY).alias("revenue"), F.lit(0).cast(MONEY).alias("spend"),
-                           F.col("month_opex").alias("operating_expenses")))
-    out = allocated.select("product_id", "year_month", "revenue", "spend", "operating_expenses").unionByName(
-        unallocated)
-    margin = (F.col("revenue") - F.col("spend")).cast(MONEY)
+    sales = _priced(order_header, order_item, price_condition, priced)
+    # Direct purchases without a vehicle count for the company, but for no vehicle.
+    bought = _spend(po_header, po_item, spend).filter((F.col("material_type") == "indirect") | F.col("product_id").isNotNull())
+    rows = (_amounts(sales, po_header, po_item, payroll_record, bought)
+            .groupBy("year_month", "product_id", "overhead")
+            .agg(*[F.sum(c).cast(MONEY).alias(c) for c in ("revenue", "direct", "opex")]))
+    # Rows without a month have nothing in common, so no expenses are shared among them.
+    month = Window.partitionBy("year_month")
+    of_month = {c: F.when(F.col("year_month").isNotNull(), F.sum(c).over(month)).otherwise(0).cast(MONEY) for c in ("revenue", "opex")}
+    rows = rows.withColumns({"_revenue": of_month["revenue"], "_opex": of_month["opex"]})
+    share = F.when(F.col("_revenue") != 0, F.round(F.col("_opex") * F.col("revenue") / F.col("_revenue"), 2)).otherwise(0)
+    out = (rows.filter(~F.col("overhead") | ((F.col("_revenue") == 0) & (F.col("opex") != 0)))
+           .withColumn("operating_expenses", F.when(F.col("overhead"), F.col("opex")).otherwise(share).cast(MONEY)))
+    margin = (F.col("revenue") - F.col("direct")).cast(MONEY)
     return (out.join(product_names(product_master), "product_id", "left")
             .select("product_id", "product_name", "year_month", "revenue", margin.alias("gross_margin_amount"),
                     "operating_expenses", (margin - F.col("operating_expenses")).cast(MONEY).alias("ebitda")))

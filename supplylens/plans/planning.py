@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.functions.calendar import week_start
-from supplylens.functions.columns import zero_if_null
+from supplylens.functions.columns import norm_text, zero_if_null
+from supplylens.operators.bom import leaf_requirements
 from supplylens.plans.sql_common import LINES_CTE, with_ctes
+from supplylens.sources.catalog import table_schema
 
 # Stock-out tolerances compared by the policy jobs.
 TOLERANCES: tuple[float, ...] = (0.001, 0.05, 0.10, 0.30)
@@ -171,7 +173,7 @@ def weekly_demand_quantile_forecast(lines: DataFrame, horizon_weeks: int = 4,
 
     The model is each key's empirical distribution of weekly units over all weeks of
     its history: the mean and the interpolated P10, P50 and P90. Weeks without orders
-    count as zero up to the last week with any order, so demand that has ceased fades. Forecast weeks follow the last week with any
+    count as zero between its first and last one. Forecast weeks follow the last week with any
     order (or the weeks from ``as_of_week`` on, when backtesting), so every key is
     forecast for the same calendar weeks. Backtests drop later lines before zero weeks
     are filled in, so nothing of a key's future shows. Each key holds one value a
@@ -179,7 +181,7 @@ def weekly_demand_quantile_forecast(lines: DataFrame, horizon_weeks: int = 4,
     """
     if as_of_week is not None:
         lines = lines.filter(F.col("order_timestamp") < F.to_date(F.lit(as_of_week)))
-    hist = weekly_history(lines, to_last_week=True)
+    hist = weekly_history(lines)
     last = F.broadcast(hist.agg(F.max("week").alias("_last")).withColumn("_one", F.lit(1)))
     stats = (hist.groupBy("product_id", "site_id")
              .agg(F.avg("units").alias("mean"), F.percentile("units", [0.1, 0.5, 0.9]).alias("q"))
@@ -194,7 +196,7 @@ def weekly_demand_quantile_forecast(lines: DataFrame, horizon_weeks: int = 4,
 WEEKLY_DEMAND_QUANTILE_FORECAST_SQL = with_ctes(LINES_CTE, """
 wk AS (SELECT product_id, location_id AS site_id, CAST(date_trunc('week', order_timestamp) AS DATE) AS week,
               CAST(SUM(COALESCE(quantity, 0)) AS DOUBLE) AS units FROM lines GROUP BY ALL),
-span AS (SELECT product_id, site_id, min(week) AS w0, (SELECT max(week) FROM wk) AS w1 FROM wk GROUP BY ALL),
+span AS (SELECT product_id, site_id, min(week) AS w0, max(week) AS w1 FROM wk GROUP BY ALL),
 grid AS (SELECT product_id, site_id, w1, CAST(unnest(generate_series(w0, w1, INTERVAL 7 DAY)) AS DATE) AS week
          FROM span),
 hist AS (SELECT g.product_id, g.site_id, g.w1, g.week, COALESCE(w.units, 0) AS units
@@ -210,6 +212,96 @@ FROM stats, last_week, (SELECT unnest([1, 2, 3, 4]) AS k)
 """
 
 
+def available_stock(inventory_monthly: DataFrame) -> DataFrame:
+    """(product_id, site_id, available_stock): the stock free to use at the end of the table's latest month; NULL counts 0."""
+    newest = F.broadcast(inventory_monthly.agg(F.max("year_month").alias("year_month")))
+    free = inventory_monthly.filter(norm_text("inventory_status") == "available").join(newest, "year_month")
+    return free.groupBy("product_id", F.col("location_id").alias("site_id")).agg(
+        F.sum(zero_if_null("inventory_quantity")).cast("bigint").alias("available_stock"))
+
+
+def replenishment_run(lines: DataFrame, inventory_monthly: DataFrame, folder: str) -> DataFrame:
+    """From sales lines to what to order: a learned forecast, the cheapest stock policy for it, and the stock that lacks.
+
+    Writes ``folder/forecast`` in the layout of stored forecasts, ``folder/policy`` and
+    ``folder/proposals``, each read back for the next step, and returns the proposals:
+    one row per product and site with order history. ``order_quantity`` is what is missing
+    to the policy's highest stock. A NULL site is one of its own, without stock.
+    """
+    spark = lines.sparkSession
+    layout = table_schema("demand_forecast")
+    weekly_demand_quantile_forecast(lines).select(*[F.col(f.name).cast(f.dataType) for f in layout]).write.parquet(f"{folder}/forecast")
+    latest = latest_forecast(spark.read.parquet(f"{folder}/forecast"))
+    best_policy(policy_costs(latest)).write.parquet(f"{folder}/policy")
+    policy = spark.read.parquet(f"{folder}/policy").withColumnsRenamed({"product_id": "_product", "site_id": "_site"})
+    planned = latest.select("product_id", "site_id", "p10", "p50", "p90").join(
+        policy, (F.col("product_id") == F.col("_product")) & F.col("site_id").eqNullSafe(F.col("_site")))
+    stock = zero_if_null("available_stock").cast("bigint")
+    (planned.join(available_stock(inventory_monthly), ["product_id", "site_id"], "left")
+     .select("product_id", "site_id", "p10", "p50", "p90", "tolerance", "max_stock", "safety_stock", "total_cost",
+             stock.alias("available_stock"), F.greatest(F.col("max_stock") - stock, F.lit(0.0)).alias("order_quantity"))
+     .write.parquet(f"{folder}/proposals"))
+    return spark.read.parquet(f"{folder}/proposals")
+
+
+def vehicles_to_build(demand_forecast: DataFrame, inventory_monthly: DataFrame, weeks: int = 4) -> DataFrame:
+    """(product_id, site_id, vehicles): the newest median forecast for some weeks less available stock, in whole vehicles."""
+    newest = F.max_by("p50", F.struct("snapshot_date", "forecast_week"))
+    demand = demand_forecast.groupBy("product_id", "site_id").agg(newest.alias("p50"))
+    lacking = F.lit(weeks) * F.col("p50") - zero_if_null("available_stock")
+    return (demand.join(available_stock(inventory_monthly), ["product_id", "site_id"], "left")
+            .select("product_id", "site_id", F.greatest(F.ceil(lacking), F.lit(0)).cast("bigint").alias("vehicles")))
+
+
+def material_requirements_plan(demand_forecast: DataFrame, inventory_monthly: DataFrame, bom_line: DataFrame) -> DataFrame:
+    """Components needed per plant and supplier for the vehicles to build, through every level of the bill of materials.
+
+    ``supplier_id`` is that of the row that lists the component, and NULL is a group.
+    Vehicles without a bill at the plant are left out; see ``vehicles_without_bom``.
+    """
+    needs = vehicles_to_build(demand_forecast, inventory_monthly).select(
+        "site_id", F.col("product_id").alias("item"), F.col("vehicles").alias("quantity")).filter("quantity > 0")
+    parts = leaf_requirements(needs, bom_line.distinct(), part_cols=["supplier_id"])
+    return parts.filter("quantity > 0").select(
+        "site_id", F.col("item").alias("component_product_id"), "supplier_id",
+        F.col("quantity").cast("decimal(38,8)").alias("required_quantity"))
+
+
+def vehicles_without_bom(demand_forecast: DataFrame, inventory_monthly: DataFrame, bom_line: DataFrame) -> DataFrame:
+    """(product_id, site_id, vehicles) to build without a bill of materials at the plant, so that no parts are planned."""
+    built = vehicles_to_build(demand_forecast, inventory_monthly).filter("vehicles > 0")
+    return built.join(bom_line.select("product_id", "site_id").distinct(), ["product_id", "site_id"], "left_anti")
+
+
+VEHICLES_TO_BUILD_CTE = """
+stock AS (SELECT product_id, location_id, SUM(COALESCE(inventory_quantity, 0)) AS available FROM inventory_monthly
+          WHERE year_month = (SELECT max(year_month) FROM inventory_monthly)
+            AND lower(trim(inventory_status)) = 'available' GROUP BY ALL),
+latest AS (SELECT product_id, site_id, arg_max(p50, (snapshot_date, forecast_week)) AS p50 FROM demand_forecast GROUP BY ALL),
+build AS (SELECT l.product_id, l.site_id,
+                 CAST(greatest(ceil(4 * l.p50 - COALESCE(s.available, 0)), 0) AS BIGINT) AS vehicles
+          FROM latest l LEFT JOIN stock s ON s.product_id = l.product_id AND s.location_id = l.site_id),
+bom AS (SELECT DISTINCT * FROM bom_line)"""
+
+MATERIAL_REQUIREMENTS_PLAN_SQL = "WITH RECURSIVE" + VEHICLES_TO_BUILD_CTE + """,
+need AS (
+  SELECT site_id, product_id AS item, CAST(NULL AS VARCHAR) AS supplier_id, CAST(vehicles AS DECIMAL(24,8)) AS q, 0 AS depth
+  FROM build WHERE vehicles > 0
+  UNION ALL
+  SELECT n.site_id, b.component_product_id, b.supplier_id,
+         CAST(n.q * CAST(b.component_quantity_per AS DECIMAL(13,4)) AS DECIMAL(24,8)), n.depth + 1
+  FROM need n JOIN bom b ON b.product_id = n.item AND b.site_id = n.site_id)
+SELECT site_id, item AS component_product_id, supplier_id, CAST(SUM(q) AS DECIMAL(38,8)) AS required_quantity
+FROM need n WHERE depth > 0 AND NOT EXISTS (SELECT 1 FROM bom b WHERE b.product_id = n.item AND b.site_id = n.site_id)
+GROUP BY ALL HAVING SUM(q) > 0
+"""
+
+VEHICLES_WITHOUT_BOM_SQL = "WITH" + VEHICLES_TO_BUILD_CTE + """
+SELECT product_id, site_id, vehicles FROM build v
+WHERE vehicles > 0 AND NOT EXISTS (SELECT 1 FROM bom b WHERE b.product_id = v.product_id AND b.site_id = v.site_id)
+"""
+
+
 def forecast_accuracy(forecast: DataFrame, lines: DataFrame) -> DataFrame:
     """How well stored weekly forecasts met the ordered units, per product, site and weeks ahead.
 

@@ -591,6 +591,25 @@ def append_purchase_orders(spark, po_header_path: str, po_item_path: str, header
     return n_heads, n_lines
 
 
+def append_clones(spark, po_header_path: str, po_item_path: str, batch: str, **parameters) -> DataFrame:
+    """Clone purchase orders with ``clone_purchase_orders`` and append them to the stored tables; returns the clones' lines.
+
+    ``batch`` is the folder of this batch of clones. They are numbered and written there
+    before anything is appended, so repeating a batch, also after a stop, appends what is
+    missing and never clones anew.
+    """
+    from supplylens.sources.versions import path_exists, publish_table, read_table
+
+    made = clone_purchase_orders(read_table(spark, po_header_path), read_table(spark, po_item_path), **parameters)
+    for name, rows in zip(("lines", "headers"), made):
+        if not path_exists(spark, f"{batch}/{name}"):
+            publish_table(rows, f"{batch}/{name}")
+    lines = spark.read.parquet(f"{batch}/lines")
+    append_purchase_orders(spark, po_header_path, po_item_path, spark.read.parquet(f"{batch}/headers"),
+                           lines.drop("source_purchase_order_id", "order_date"))
+    return lines
+
+
 def rescale_po_amounts(po_item: DataFrame, factor: float = 3, product_factors: DataFrame | None = None) -> DataFrame:
     """Multiply the eight money columns by a factor, each truncated to whole yen on its own.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from supplylens.sources.versions import current_path
+
 # Column layout of each source system's table, in the order the systems export them.
 TABLE_DDL: dict[str, str] = {
     "product_master": (
@@ -124,7 +126,8 @@ class SourceTables:
     """Lazy, typed access to the source tables stored as ``<root>/<table>.parquet``.
 
     Reads use the declared schema, so no inference pass touches the files; columns
-    bind by name, and Parquet column pruning and filter pushdown apply downstream.
+    bind by name, and Parquet column pruning and filter pushdown apply downstream. Of a
+    table that was replaced, the newest finished version is read.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
@@ -137,7 +140,7 @@ class SourceTables:
 
     def table(self, name: str) -> DataFrame:
         """The table read with its declared schema (columns bound by name; no schema inference pass)."""
-        return self.spark.read.schema(table_schema(name)).format(self.fmt).load(self.path(name))
+        return self.spark.read.schema(table_schema(name)).format(self.fmt).load(current_path(self.spark, self.path(name)))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_DDL or name in PLAN_DDL:

@@ -13,7 +13,9 @@ from supplylens.operators.lines import order_lines
 from supplylens.plans import gold, kpis, planning, procurement, reports
 from supplylens.sources.catalog import TABLE_NAMES, SourceTables, table_schema
 from supplylens.sources.csv_ingest import ingest_bronze_csv, load_csv_folder
+from supplylens.sources import versions
 from supplylens.sources.sinks import KeyedUpdateLog, append_new_rows, replace_table, write_csv
+from supplylens.sources.versions import read_table
 from supplylens.streaming import feeds
 
 from conftest import assert_rows_equal, rows_of_spark
@@ -116,21 +118,32 @@ def test_keyed_log_ignores_uncommitted_batches(spark, tmp_path):
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 6), ("b", 2), ("c", 7)]
 
 
-def test_replace_table_keeps_original_when_the_rewrite_fails(spark, sf_dir, tmp_path):
+def test_a_rewrite_that_stops_anywhere_leaves_a_whole_table(spark, sf_dir, tmp_path, monkeypatch):
     path = str(tmp_path / "po_item")
     SourceTables(spark, sf_dir).po_item.write.parquet(path)
-    before = spark.read.parquet(path).count()
+    before = read_table(spark, path).count()
+
+    def unchanged():
+        table = read_table(spark, path)
+        return table.count() == before and table.filter(F.col("unit_price_ex_tax") % 3 != 0).count() > 0
 
     def broken(df):
         return df.withColumn("quantity", F.lit("not a number").cast("bigint"))
 
     with pytest.raises(Exception):
         replace_table(spark, path, broken)
-    assert spark.read.parquet(path).count() == before
-    replace_table(spark, path, lambda df: procurement.rescale_po_amounts(df, 3))
-    out = spark.read.parquet(path)
-    assert out.count() == before
-    assert out.filter(F.col("unit_price_ex_tax") % 3 != 0).count() == 0
+    assert unchanged()
+    # A stop after the new version is written, before it counts.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versions, "path_exists", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            replace_table(spark, path, lambda df: procurement.rescale_po_amounts(df, 3))
+    assert unchanged()
+    for times in (3, 9):
+        replace_table(spark, path, lambda df: procurement.rescale_po_amounts(df, 3))
+        out = read_table(spark, path)
+        assert out.count() == before
+        assert out.filter(F.col("unit_price_ex_tax") % times != 0).count() == 0
 
 
 def test_backfill_is_idempotent(spark, sf_dir, tmp_path):

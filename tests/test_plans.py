@@ -73,3 +73,9 @@ def test_scans_read_only_needed_columns(plans):
     plan = plans["emergency_transport_share"]
     assert "ReadSchema: struct<cost_id:string,cost_type:string,cost_amount:decimal(18,2),billing_date:date>" in plan
     assert "currency" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_purchase_lines_are_read_once(plans):
+    for name in ("monthly_ebitda", "ebitda_by_product", "gross_margin_by_product", "inventory_rotation"):
+        initial = plans[name].split("== Initial Plan ==")[-1]
+        assert sum("po_item" in line for line in initial.splitlines() if line.startswith("Location")) == 1, name

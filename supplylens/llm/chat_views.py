@@ -38,12 +38,12 @@ def speaker_views(turns: DataFrame, turns_per_view: int = TURNS_PER_VIEW, conv_c
     Rows repeated exactly count once. Turns with equal numbers follow by role and text,
     turns without a number come first in part 0. A null role is the speaker
     ``unknown``, a null text is empty. The system message keeps its role in every view
-    and has no view of its own. Markers inside a text get a space, so that no message
+    and has no view of its own. Markers inside a text or role get a space, so that no message
     can end its own turn.
     """
     clean = turns.select(
         F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
-        F.coalesce(F.col(role_col), F.lit("unknown")).alias("role"),
+        F.replace(F.coalesce(F.col(role_col), F.lit("unknown")), F.lit("<|im_"), F.lit("<| im_")).alias("role"),
         F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"),
         F.coalesce(F.floor(F.col(turn_col) / turns_per_view), F.lit(0)).alias("part"))
     parts = clean.groupBy("conv_id", "part").agg(

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylens.llm.frames import saved
+from supplylens.llm.frames import saved, with_plain_names
 
 ROWS_PER_SLICE = 2048
 MAX_BROADCAST_LEAVES = 100_000
@@ -81,7 +81,14 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
     they go with the prefix that they fall in. Rows that repeat an id fall together.
     A column of ``docs`` named ``epoch`` is replaced.
     """
-    docs = docs.drop("epoch")
+    plain, names = with_plain_names(docs.drop("epoch"))
+    mixed = _mixed(plain, [names[c] for c in levels], {names[c]: w for c, w in weights.items() if c in names}, budget,
+                   budget_share, max_epochs, seed, names[id_col], names[text_col])
+    return mixed.toDF(*names, "epoch")
+
+
+def _mixed(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: float | None,
+           budget_share: float, max_epochs: float, seed: int, id_col: str, text_col: str) -> DataFrame:
     order = F.struct(F.xxhash64(F.lit(seed), F.col(id_col)).alias("h"), F.col(id_col).alias("id"))
     leaf = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0null")) for c in levels])
     slim = saved(docs.select(*levels, leaf.alias("_leaf"), order.alias("_order"),

@@ -170,8 +170,9 @@ def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, text_c
     ``ids_sha256`` is over the packed ids and ``decoded_sha256`` over the decoded text in
     UTF-8, so that a reader can check a copy. Columns of ``docs`` with these names are replaced.
     """
-    coded = with_small_batches(docs).withColumn("_coded", encode_and_decode(F.col(text_col), vocabulary_file)).drop(text_col)
-    return (coded.withColumn("token_ids", F.col("_coded.ids"))
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
-            .withColumn("ids_sha256", F.sha2("token_ids", 256))
-            .withColumn("decoded_sha256", F.sha2(F.col("_coded.text").cast("binary"), 256)).drop("_coded"))
+    made = ("token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
+    kept = [c for c in docs.columns if c != text_col and c not in made]
+    coded = with_small_batches(docs).select(F.struct(*kept).alias("row"), encode_and_decode(F.col(text_col), vocabulary_file).alias("coded"))
+    return coded.select(
+        "row.*", F.col("coded.ids").alias("token_ids"), (F.octet_length("coded.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))

@@ -173,7 +173,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     The score is the integer inner product of ``quantised`` vectors; ties go to the
     smaller id, and a query never finds rows of its own id. Vectors that are null,
     empty or hold null or non-finite components take no part, nor do null ids. Of rows
-    that repeat an id one stays. All vectors need as many components.
+    that repeat an id one stays. Vectors take no part either if their number of components
+    differs from the most frequent one in ``vectors``.
 
     Every block of rows meets every chunk of queries in one join row, so the number of
     tasks grows with both and the memory of each stays the same. A block gives at most
@@ -184,6 +185,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
         return ready.filter("id IS NOT NULL AND size(vector) > 0").groupBy("id").agg(F.min("vector").alias("vector"))
 
     rows, asked = saved(clean(vectors)), saved(clean(queries))
+    width = rows.agg(F.mode(F.size("vector"), True)).first()[0] or 0
+    rows, asked = (frame.filter(F.size("vector") == width) for frame in (rows, asked))
     n_blocks = max(1, math.ceil(rows.count() / block_rows))
     n_chunks = max(1, math.ceil(asked.count() / CHUNK_QUERIES))
     n_parts = math.ceil(n_chunks / CHUNKS_PER_TASK)

@@ -33,6 +33,23 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
     return word, mixed(codes.astype(np.uint64), 7) | np.uint64(1)
 
 
+#: First two bytes of characters of scripts without spaces between words, each a word of its own: Thai and Lao,
+#: Burmese, Khmer, kana and Chinese characters, and rarer Chinese ones.
+UNSPACED = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE387), (0xE390, 0xE9BF), (0xF0A0, 0xF0B3)]
+#: First two bytes of punctuation: dashes and curly quotes, and marks of Chinese and Japanese.
+PUNCTUATION = [(0xE280, 0xE281), (0xE380, 0xE380)]
+
+
+@lru_cache(maxsize=1)
+def _pair_kinds() -> np.ndarray:
+    """For each pair of bytes that may begin a character: 1 if that is a word of its own, 2 if it is punctuation, else 0."""
+    kinds = np.zeros(1 << 16, np.uint8)
+    for kind, ranges in ((1, UNSPACED), (2, PUNCTUATION)):
+        for first, last in ranges:
+            kinds[first: last + 1] = kind
+    return kinds
+
+
 _powers: list[np.ndarray] = []
 
 
@@ -78,9 +95,13 @@ class Words:
         word, codes = _byte_tables()
         inside = np.zeros(len(self.data) + 1, bool)
         inside[:-1] = word[self.data]
+        high = np.flatnonzero(self.data[:-1] >= 0xE0)
+        kinds = _pair_kinds()[self.data[high].astype(np.int64) << 8 | self.data[high + 1]]
+        marks, alone = high[kinds == 2], high[kinds == 1]
+        inside[(marks[:, None] + np.arange(3)).reshape(-1)] = False
         begins = inside[:-1].copy()
         begins[1:] &= ~inside[:-2]
-        edges = bounds[1:-1]
+        edges = np.concatenate([bounds[1:-1], alone[alone > 0], alone + np.where(self.data[alone] >= 0xF0, 4, 3)])
         edges = edges[edges < len(self.data)]
         begins[edges] = inside[edges]
         ends = inside[:-1] & ~inside[1:]

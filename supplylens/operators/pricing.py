@@ -8,18 +8,20 @@ match. With a fallback, lines no dealer condition prices take the product's stan
 price (customer NULL or ``DEFAULT``).
 
 Plan: the price master is small next to the sales lines and grows with products x
-dealers x price versions, not with sales. It is grouped once into a sorted array of
-candidate conditions per (product, customer). Lines join that table on equality
-keys only, one match per line, and pick the first candidate whose interval holds the
-pricing date with a higher-order ``filter``. So no line is duplicated, no window
+dealers x price versions, not with sales. One running window turns the overlapping
+intervals of each (product, customer) into disjoint price steps, kept as a sorted
+array. Lines join that table on equality keys only, one match per line, and find their
+step by a binary search. So no line is duplicated or scans its prices, no window
 re-shuffles the lines to choose a winner, and the join is a broadcast hash join when
-the grouped table's size is proven small, else a sort-merge join that adaptive
-execution splits on hot (dealer, vehicle) keys.
+the master's size is proven small, else a sort-merge join that adaptive execution
+splits on hot (dealer, vehicle) keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.operators.lines import is_bounded
@@ -27,73 +29,90 @@ from supplylens.operators.lines import is_bounded
 # Customer ids that mark a product's standard price.
 DEFAULT_CUSTOMER = "DEFAULT"
 
-# Grouped candidate tables above this many rows are joined by shuffle, not broadcast.
+# Tables of price steps above this many rows are joined by shuffle, not broadcast.
 CONDITION_BROADCAST_ROWS = 1_000_000
 
 
-def _candidate(conditions: DataFrame) -> Column:
-    return F.struct(
-        F.col("valid_from").alias("valid_from"),
-        F.col("valid_to").isNull().alias("open_end"),
-        F.col("valid_to").alias("valid_to"),
-        F.col("price_condition_id").alias("price_condition_id"),
-        F.col("selling_price_ex_tax").alias("selling_price_ex_tax"),
-        F.col("list_price_ex_tax").alias("list_price_ex_tax"),
-        F.col("minimum_order_quantity").alias("minimum_order_quantity"),
-    )
+LAST_DAY = dt.date(9999, 12, 31)
+
+
+def price_steps(conditions: DataFrame, keys: list[str]) -> DataFrame:
+    """The conditions that ever win among those with equal ``keys``, each with the days ``_from`` .. ``_to`` when it does.
+
+    Conditions are taken by precedence, so each wins from the day after the last one
+    that an earlier one covers. The steps of a key don't overlap. Inverted intervals and
+    those without a start never win.
+    """
+    until = F.coalesce(F.col("valid_to"), F.lit(LAST_DAY))
+    order = Window.partitionBy(*keys).orderBy(
+        "valid_from", F.col("valid_to").isNull(), "valid_to", "price_condition_id", "selling_price_ex_tax",
+        "list_price_ex_tax", "minimum_order_quantity").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.max("_to").over(order)
+    start = F.when(covered.isNull(), F.col("valid_from")).otherwise(F.greatest(F.col("valid_from"), F.date_add(covered, 1)))
+    return (conditions.withColumn("_to", until).filter(F.col("valid_from") <= F.col("_to"))
+            .withColumn("_from", start).filter(F.col("_from") <= F.col("_to")))
+
+
+def _step() -> Column:
+    return F.struct(F.col("_from").alias("from"), F.col("_to").alias("to"), "price_condition_id", "selling_price_ex_tax",
+                    "list_price_ex_tax", "minimum_order_quantity")
 
 
-def _well_formed(c: Column | None = None) -> Column:
-    return F.col("valid_to").isNull() | (F.col("valid_from") <= F.col("valid_to"))
+def _jumps(steps: str) -> Column:
+    """The strides of a binary search in an array: the powers of two up to its size, the largest first."""
+    bits = F.floor(F.log2(F.greatest(F.size(steps), F.lit(1)))).cast("int")
+    return F.transform(F.sequence(bits, F.lit(0), F.lit(-1)), lambda b: F.pow(F.lit(2), b).cast("int"))
 
 
-def dealer_candidates(conditions: DataFrame) -> DataFrame:
-    """(product_id, customer_id) -> conditions sorted by precedence."""
-    return (conditions.filter(F.col("customer_id").isNotNull() & _well_formed())
-            .groupBy("product_id", "customer_id")
-            .agg(F.array_sort(F.collect_list(_candidate(conditions))).alias("dealer_conditions")))
+def dealer_steps(conditions: DataFrame) -> DataFrame:
+    """(product_id, customer_id) -> the sorted price steps, and the strides to search them."""
+    keys = ["product_id", "customer_id"]
+    return (price_steps(conditions.filter(F.col("customer_id").isNotNull()), keys)
+            .groupBy(*keys).agg(F.array_sort(F.collect_list(_step())).alias("dealer_steps"))
+            .withColumn("dealer_jumps", _jumps("dealer_steps")))
 
 
-def default_candidates(conditions: DataFrame) -> DataFrame:
-    """product_id -> standard-price conditions sorted by precedence, plus whether it has any row."""
-    is_default = (F.col("customer_id").isNull() | (F.col("customer_id") == DEFAULT_CUSTOMER)) & _well_formed()
-    return (conditions.groupBy("product_id")
-            .agg(F.array_sort(F.collect_list(F.when(is_default, _candidate(conditions)))).alias("default_conditions"),
-                 F.lit(True).alias("has_condition")))
+def default_steps(conditions: DataFrame) -> DataFrame:
+    """product_id -> the sorted steps of its standard price, and the strides to search them."""
+    standard = conditions.filter(F.col("customer_id").isNull() | (F.col("customer_id") == DEFAULT_CUSTOMER))
+    steps = price_steps(standard, ["product_id"]).groupBy("product_id").agg(F.array_sort(F.collect_list(_step())).alias("default_steps"))
+    return (conditions.select("product_id").distinct().join(steps, "product_id", "left")
+            .select("product_id", "default_steps", _jumps("default_steps").alias("default_jumps"), F.lit(True).alias("has_condition")))
 
 
-def first_valid(candidates: Column, on_date: Column) -> Column:
-    """The first candidate whose interval holds ``on_date``; NULL when none does."""
-    hits = F.filter(candidates, lambda c: (c["valid_from"] <= on_date)
-                    & (c["open_end"] | (on_date <= c["valid_to"])))
-    return F.try_element_at(hits, F.lit(1))
+def step_on(steps: str, jumps: str, on_date: Column) -> Column:
+    """The step that holds ``on_date``, found by a binary search; NULL when none does."""
+    before = F.aggregate(F.col(jumps), F.lit(0), lambda at, jump: F.when(
+        F.get(F.col(steps), at + jump - 1)["from"] <= on_date, at + jump).otherwise(at))
+    step = F.get(F.col(steps), before - 1)
+    return F.when(on_date <= step["to"], step)
 
 
-def _maybe_broadcast(candidates: DataFrame, small: bool | None, conditions: DataFrame, max_rows: int) -> DataFrame:
+def _maybe_broadcast(steps: DataFrame, small: bool | None, conditions: DataFrame, max_rows: int) -> DataFrame:
     # The grouped table never has more rows than the price master, so a bound on the
     # master (a column-free count of the raw table, no aggregation) bounds it too.
     if small is None:
         small = is_bounded(conditions, max_rows)
-    return F.broadcast(candidates) if small else candidates
+    return F.broadcast(steps) if small else steps
 
 
 def attach_dealer_price(lines: DataFrame, conditions: DataFrame, date_col: str = "pricing_date",
                         max_broadcast_rows: int = CONDITION_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
     """Add a ``dealer_price`` struct column: the dealer condition valid on ``date_col``."""
-    cands = _maybe_broadcast(dealer_candidates(conditions), small, conditions, max_broadcast_rows)
-    return (lines.join(cands, ["product_id", "customer_id"], "left")
-            .withColumn("dealer_price", first_valid(F.col("dealer_conditions"), F.col(date_col)))
-            .drop("dealer_conditions"))
+    steps = _maybe_broadcast(dealer_steps(conditions), small, conditions, max_broadcast_rows)
+    return (lines.join(steps, ["product_id", "customer_id"], "left")
+            .withColumn("dealer_price", step_on("dealer_steps", "dealer_jumps", F.col(date_col)))
+            .drop("dealer_steps", "dealer_jumps"))
 
 
 def attach_default_price(lines: DataFrame, conditions: DataFrame, date_col: str = "pricing_date",
                          max_broadcast_rows: int = CONDITION_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
     """Add ``default_price`` (standard condition valid on the date) and ``has_condition``."""
-    cands = _maybe_broadcast(default_candidates(conditions), small, conditions, max_broadcast_rows)
-    return (lines.join(cands, ["product_id"], "left")
-            .withColumn("default_price", first_valid(F.col("default_conditions"), F.col(date_col)))
+    steps = _maybe_broadcast(default_steps(conditions), small, conditions, max_broadcast_rows)
+    return (lines.join(steps, ["product_id"], "left")
+            .withColumn("default_price", step_on("default_steps", "default_jumps", F.col(date_col)))
             .withColumn("has_condition", F.coalesce(F.col("has_condition"), F.lit(False)))
-            .drop("default_conditions"))
+            .drop("default_steps", "default_jumps"))
 
 
 def price_lines(lines: DataFrame, conditions: DataFrame) -> DataFrame:

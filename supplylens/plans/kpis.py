@@ -152,12 +152,12 @@ SAFETY_ADOPTION_RATE_BY_AREA_SQL = _share_sql("is_adas", "year_month, location_i
 def inventory_value(inventory_monthly: DataFrame, price_condition: DataFrame) -> DataFrame:
     """Each month-end stock row valued at its product's highest list price valid on the snapshot date.
 
-    The price master is grouped per product into an array of (from, to, list price);
-    each stock row filters it, so no stock row is duplicated by the range match.
+    The price master is grouped per product into an array of its distinct (from, to,
+    list price), however many dealers share them; each stock row filters it, so no stock row is duplicated by the range match.
     NULL quantity or no valid price gives 0.
     """
     prices = broadcast_if_bounded(
-        price_condition.groupBy("product_id").agg(F.collect_list(F.struct(
+        price_condition.groupBy("product_id").agg(F.collect_set(F.struct(
             F.col("valid_from").alias("f"), F.col("valid_to").alias("t"),
             F.col("list_price_ex_tax").alias("p"))).alias("prices")), 1_000_000)
     d = F.col("snapshot_date")

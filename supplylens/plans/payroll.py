@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.columns import norm_text, year_month, zero_if_null
 from supplylens.operators.facts import MONEY, gross_pay
-from supplylens.operators.lines import broadcast_if_bounded
 from supplylens.plans.sql_common import PAYROLL_CTE, with_ctes
 from supplylens.sources.catalog import drop_repeats
 
@@ -97,8 +96,8 @@ def compute_payroll(payroll_record: DataFrame, workload: DataFrame) -> DataFrame
     """
     rows = drop_repeats(payroll_record, "payroll_record").withColumn(
         "_site", F.regexp_replace(F.col("cost_center"), "^CC-", ""))
-    work = broadcast_if_bounded(workload.select(F.col("location_id").alias("_site"),
-                                                F.col("year_month").alias("payment_period"), "orders", "units"))
+    # One row per site and month. Its size is known once it is computed, and decides then how it is joined.
+    work = workload.select(F.col("location_id").alias("_site"), F.col("year_month").alias("payment_period"), "orders", "units")
     joined = rows.join(work, ["_site", "payment_period"], "left")
     busy = F.least(F.greatest(F.col("orders") * OVERTIME_PER_ORDER
                               + F.greatest(F.col("units") - OVERTIME_FREE_UNITS, F.lit(0)) * OVERTIME_PER_EXTRA_UNIT,

@@ -143,22 +143,29 @@ FROM (SELECT DISTINCT * FROM po_item) WHERE material_type = 'indirect' GROUP BY
 
 
 def procurement_profile(po_header: DataFrame, po_item: DataFrame) -> DataFrame:
-    """Purchasing profile per (type, category), per type and overall, in one rollup."""
-    lines = po_lines(po_header, po_item, ["material_type", "material_category", "line_total_incl_tax",
-                                          "received_date"], ("order_date", "supplier_id", "location_id"))
+    """Purchasing profile per (type, category), per type and overall, in one rollup.
+
+    Lines are first summed per supplier and location. Only these sums are copied for the
+    rollup's levels and its distinct counts, so that work doesn't grow with the lines.
+    """
+    amount = F.col("line_total_incl_tax")
+    sums = (po_lines(po_header, po_item, ["material_type", "material_category", "line_total_incl_tax", "received_date"],
+                     ("order_date", "supplier_id", "location_id"))
+            .groupBy("material_type", "material_category", "supplier_id", "location_id")
+            .agg(F.count("*").alias("n"), F.count(amount).alias("n_amounts"), F.sum(amount).alias("amount"),
+                 F.sum(amount.cast("double")).alias("amount_double"), F.min("order_date").alias("first_order"),
+                 F.max("order_date").alias("last_order"), F.min("received_date").alias("first_receipt"),
+                 F.max("received_date").alias("last_receipt")))
     g = F.grouping_id()
     level = F.when(g == 0, F.lit("category")).when(g == 1, F.lit("type")).otherwise(F.lit("all"))
-    return (lines.rollup("material_type", "material_category")
-            .agg(level.alias("level"), F.count("*").alias("lines"),
-                 F.sum("line_total_incl_tax").cast(MONEY).alias("total_amount"),
-                 F.avg(F.col("line_total_incl_tax").cast("double")).alias("mean_amount"),
-                 F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
-                 F.min("received_date").alias("first_received"), F.max("received_date").alias("last_received"),
-                 F.count_distinct("supplier_id").alias("suppliers"),
-                 F.count_distinct("location_id").alias("locations"))
-            .select("level", "material_type", "material_category", "lines", "total_amount", "mean_amount",
-                    "first_order_date", "last_order_date", "first_received", "last_received", "suppliers",
-                    "locations"))
+    return (sums.rollup("material_type", "material_category")
+            .agg(level.alias("level"), F.sum("n").alias("lines"), F.sum("amount").cast(MONEY).alias("total_amount"),
+                 F.try_divide(F.sum("amount_double"), F.sum("n_amounts")).alias("mean_amount"),
+                 F.min("first_order").alias("first_order_date"), F.max("last_order").alias("last_order_date"),
+                 F.min("first_receipt").alias("first_received"), F.max("last_receipt").alias("last_received"),
+                 F.count_distinct("supplier_id").alias("suppliers"), F.count_distinct("location_id").alias("locations"))
+            .select("level", "material_type", "material_category", F.coalesce("lines", F.lit(0)).alias("lines"), "total_amount",
+                    "mean_amount", "first_order_date", "last_order_date", "first_received", "last_received", "suppliers", "locations"))
 
 
 PROCUREMENT_PROFILE_SQL = with_ctes(PO_LINES_CTE) + """
@@ -217,17 +224,21 @@ WHERE h.order_date >= DATE '2024-03-01' AND h.order_date < DATE '2024-04-01'
 """
 
 
-def unit_cost_by_product(po_item: DataFrame, order_item: DataFrame) -> DataFrame:
-    """Tax-inclusive purchase spend per ordered unit of each vehicle, dearest first."""
+def _unit_costs(po_item: DataFrame, order_item: DataFrame) -> DataFrame:
+    """(product_id, spend, units, unit_cost) of the vehicles that were ordered."""
     spend = (_items(po_item.select("purchase_order_id", "line_number", "product_id", "line_total_incl_tax"))
              .filter(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.sum("line_total_incl_tax").cast(MONEY).alias("spend")))
     units = (drop_repeats(order_item, "order_item").groupBy("product_id")
              .agg(F.sum(zero_if_null("quantity")).alias("units")))
-    both = spend.join(units, "product_id").filter(F.col("units") > 0)
+    return spend.join(units, "product_id").filter(F.col("units") > 0).select(
+        "product_id", "spend", "units", (F.col("spend").cast("double") / F.col("units").cast("double")).alias("unit_cost"))
+
+
+def unit_cost_by_product(po_item: DataFrame, order_item: DataFrame) -> DataFrame:
+    """Tax-inclusive purchase spend per ordered unit of each vehicle, dearest first."""
     order = Window.orderBy(F.col("unit_cost").desc(), F.col("product_id").asc())  # one row per product
-    return (both.withColumn("unit_cost", F.col("spend").cast("double") / F.col("units").cast("double"))
-            .select("product_id", "spend", "units", "unit_cost", F.row_number().over(order).alias("rank")))
+    return _unit_costs(po_item, order_item).withColumn("rank", F.row_number().over(order))
 
 
 UNIT_COST_BY_PRODUCT_SQL = """
@@ -242,8 +253,11 @@ SELECT product_id, CAST(spend AS DECIMAL(38,2)) AS spend, CAST(units AS BIGINT)
 
 
 def order_material_cost(po_item: DataFrame, order_item: DataFrame) -> DataFrame:
-    """Parts cost of each order per vehicle: unit cost x ordered quantity, truncated at the end."""
-    unit = broadcast_if_bounded(unit_cost_by_product(po_item, order_item).select("product_id", "unit_cost"))
+    """Parts cost of each order per vehicle: unit cost x ordered quantity, truncated at the end.
+
+    The unit costs' size is known once they are computed, and decides then how they are joined.
+    """
+    unit = _unit_costs(po_item, order_item).select("product_id", "unit_cost")
     per_order = (drop_repeats(order_item, "order_item").groupBy("order_id", "product_id")
                  .agg(F.sum(zero_if_null("quantity")).alias("quantity")))
     return (per_order.join(unit, "product_id")

@@ -9,6 +9,7 @@ their output folder from the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +32,19 @@ from supplylens.plans import (
     silver,
 )
 from supplylens.session import new_run_dir, shared_dir
-from supplylens.sources.catalog import PRIMARY_KEYS, SourceTables
+from supplylens.sources.catalog import COPY_KEYS, PRIMARY_KEYS, SourceTables, drop_repeats
 
 
 def _t(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
+def _distinct(spark: SparkSession, source_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a table whose exact repeated rows count once; reads no others where a key marks the copies."""
+    rows, key = _t(spark, source_dir).table(table), COPY_KEYS.get(table)
+    return drop_repeats(rows.select(*dict.fromkeys([*key, *columns])) if key else rows, table)
+
+
 # --------------------------------------------------------------------------- Gold KPIs
 
 def gross_margin_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,14 +307,14 @@ def enforce_minimum_order_quantity(spark: SparkSession, source_dir: str) -> Data
     return sales.enforce_minimum_order_quantity(t.order_header, t.order_item, t.price_condition)
 
 
-def first_lines_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def first_lines_per_order(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` lines of every order, in line order (window per order)."""
-    return sales.first_lines_per_order(_t(spark, source_dir).order_item)
+    return sales.first_lines_per_order(_t(spark, source_dir).order_item, n)
 
 
-def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The newest ``n`` orders, sorted, with how many orders were left out."""
-    return sales.preview_rows(_t(spark, source_dir).order_header)
+    return sales.preview_rows(_t(spark, source_dir).order_header, n)
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -381,15 +388,16 @@ def procurement_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return procurement.procurement_profile(t.po_header, t.po_item)
 
 
-def top_products_by_po_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_by_po_lines(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` vehicles with the most purchase lines, ties by product id."""
-    return procurement.top_products_by_po_lines(_t(spark, source_dir).po_item)
+    return procurement.top_products_by_po_lines(_t(spark, source_dir).po_item, k)
 
 
-def period_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_slice(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 3,
+                 material_types: tuple[str, ...] = ("indirect",), id_prefixes: tuple[str, ...] = ("IDM-",)) -> DataFrame:
     """Purchase lines (repeats as stored) of one calendar month, filtered by type list and id prefix."""
     t = _t(spark, source_dir)
-    return procurement.period_slice(t.po_header, t.po_item)
+    return procurement.period_slice(t.po_header, t.po_item, year, month, material_types, id_prefixes)
 
 
 def unit_cost_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,9 +480,9 @@ def derive_direct_purchase_orders(spark: SparkSession, source_dir: str) -> DataF
                                                      t.po_header.select("purchase_order_id"))
 
 
-def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, source_dir: str, table: str = "po_item") -> DataFrame:
     """count, mean, sample stddev, min, exact interpolated quartiles and max per numeric column."""
-    return profiling.describe_numeric(_t(spark, source_dir).po_item)
+    return profiling.describe_numeric(_t(spark, source_dir).table(table))
 
 
 # --------------------------------------------------------------------------- bill of materials
@@ -564,10 +572,10 @@ def inventory_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.inventory_stats(_t(spark, source_dir).inventory_monthly)
 
 
-def weekly_demand_quantile_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekly_demand_quantile_forecast(spark: SparkSession, source_dir: str, horizon_weeks: int = 4) -> DataFrame:
     """Forecast weekly demand quantiles per (product, site) for the weeks after the history."""
     t = _t(spark, source_dir)
-    return planning.weekly_demand_quantile_forecast(_order_lines(t.order_header, t.order_item))
+    return planning.weekly_demand_quantile_forecast(_order_lines(t.order_header, t.order_item), horizon_weeks)
 
 
 # --------------------------------------------------------------------------- payroll and profiling
@@ -588,20 +596,29 @@ def compute_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
     return payroll.compute_payroll(t.payroll_record, payroll.site_workload(t.order_header, t.order_item))
 
 
-def chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly payroll series: one value per pay period and pay component."""
-    return profiling.payroll_chart_series(_t(spark, source_dir).payroll_record)
+def chart_series(spark: SparkSession, source_dir: str, table: str = "payroll_record", x: str = "payment_period",
+                 measures: tuple[str, ...] = profiling.PAY_SERIES) -> DataFrame:
+    """The sum of each measure for each value of ``x``, as (x, series, value); by default monthly pay by component."""
+    return profiling.chart_series(_distinct(spark, source_dir, table, [x, *measures]), x, measures)
 
 
-def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def value_counts(spark: SparkSession, source_dir: str, table: str = "shipment_item",
+                 columns: tuple[str, ...] = ("carrier_name", "transportation_mode", "delivery_status")) -> DataFrame:
     """Frequency of each non-null value of each listed column (values compared exactly)."""
-    return profiling.value_counts(_t(spark, source_dir).shipment_item,
-                                  ["carrier_name", "transportation_mode", "delivery_status"])
+    return profiling.value_counts(_t(spark, source_dir).table(table), columns)
+
+
+def aggregate_by(spark: SparkSession, source_dir: str, table: str = "transport_cost", category: str = "cost_type",
+                 measure: str = "cost_amount", time_column: str = "billing_date", grain: str = "month",
+                 how: tuple[str, ...] = ("sum", "mean", "count", "min", "max", "median")) -> DataFrame:
+    """Any measure per category and day, month or year; by default transport cost by stored type and billing month."""
+    rows = _distinct(spark, source_dir, table, [category, measure, time_column])
+    return profiling.aggregate_by(rows, category, measure, time_column, grain, how)
 
 
-def aggregate_by(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Transport cost per stored cost type and billing month: sum, mean, count, min, max, median."""
-    return profiling.transport_cost_by_type_and_month(_t(spark, source_dir).transport_cost)
+def select_by_type(spark: SparkSession, source_dir: str, table: str = "payroll_record", kind: str = "numeric") -> DataFrame:
+    """The numeric or the text columns (``kind`` numeric or categorical) of a table, all rows as stored."""
+    return profiling.select_by_type(_t(spark, source_dir).table(table), kind)
 
 
 # --------------------------------------------------------------------------- written tables and checks of plans

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.functions.columns import zero_if_null
-from supplylens.operators.lines import broadcast_if_bounded
+from supplylens.operators.lines import broadcast_if_bounded, settled
 
 BOM_BROADCAST_ROWS = 2_000_000
 
@@ -48,28 +48,23 @@ class BomCycleError(ValueError):
     """The bill of materials contains a cycle, so it cannot be fully expanded."""
 
 
-def _settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once, where the session has a folder for checkpoints."""
-    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
-
-
 def assembly_levels(bom_line: DataFrame) -> list[DataFrame]:
     """The items with components of their own as (site_id, item), in an order that puts every item after all that contain it.
 
     Each element holds the items that only items of earlier elements contain. Raises
     ``BomCycleError`` when the items left over contain each other.
     """
-    left = _settled(bom_line.select("site_id", F.col("product_id").alias("item"), F.col("component_product_id").alias("part"))
+    left = settled(bom_line.select("site_id", F.col("product_id").alias("item"), F.col("component_product_id").alias("part"))
                     .filter("item IS NOT NULL AND site_id IS NOT NULL").distinct())
     levels = []
     while not left.isEmpty():
         contained = left.select("site_id", F.col("part").alias("item")).distinct()
-        tops = _settled(left.select("site_id", "item").distinct().join(contained, ["site_id", "item"], "left_anti"))
+        tops = settled(left.select("site_id", "item").distinct().join(contained, ["site_id", "item"], "left_anti"))
         if tops.isEmpty():
             some = ", ".join(sorted({row["item"] for row in left.join(contained, ["site_id", "item"], "left_semi").take(10)}))
             raise BomCycleError(f"bill of materials has a cycle; among its items or their parts: {some}")
         levels.append(tops)
-        left = _settled(left.join(tops, ["site_id", "item"], "left_anti"))
+        left = settled(left.join(tops, ["site_id", "item"], "left_anti"))
     return levels
 
 
@@ -90,7 +85,7 @@ def leaf_requirements(needs: DataFrame, bom_line: DataFrame, keys: Sequence[str]
                               F.col("quantity").cast(quantity).alias("quantity"))
     if not levels:
         return open_needs.limit(0)
-    assemblies = broadcast_if_bounded(_settled(reduce(DataFrame.unionByName, [
+    assemblies = broadcast_if_bounded(settled(reduce(DataFrame.unionByName, [
         level.withColumn("level", F.lit(n)) for n, level in enumerate(levels)])), BOM_BROADCAST_ROWS)
     parts = broadcast_if_bounded(bom_line.select(
         "site_id", F.col("product_id").alias("item"), F.col("component_product_id").alias("part"),
@@ -105,7 +100,7 @@ def leaf_requirements(needs: DataFrame, bom_line: DataFrame, keys: Sequence[str]
                  .join(assemblies, ["site_id", "item"], "left"))
         # Who lists a part matters only where it is taken no further.
         found = found.withColumns({c: F.when(F.col("level").isNull(), F.col(c)) for c in part_cols})
-        open_needs = _settled(open_needs.filter(F.col("level").isNull() | (F.col("level") > n)).unionByName(found)
+        open_needs = settled(open_needs.filter(F.col("level").isNull() | (F.col("level") > n)).unionByName(found)
                               .groupBy(*group, "level").agg(F.sum("quantity").cast(quantity).alias("quantity")))
     return open_needs.select(*group, "quantity")
 

@@ -18,6 +18,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once for several uses, where the session has a folder for checkpoints."""
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
+
+
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 

@@ -21,21 +21,23 @@ from supplylens.operators.windows import cumulative_before
 
 
 def exact_quantiles(df: DataFrame, group_cols: str | Sequence[str], value_col: str,
-                    probs: Sequence[float], max_groups: int | None = None) -> DataFrame:
+                    probs: Sequence[float], max_groups: int | None = None, weight: str | None = None) -> DataFrame:
     """Per group: ``q0``, ``q1``, ... for ``probs``, interpolated at p x (n - 1) (NULL values skipped).
 
     ``max_groups`` states an upper bound on the number of groups when the caller
     knows one (e.g. the number of columns summarised); the small position tables
-    are then broadcast without a counting job.
+    are then broadcast without a counting job. ``weight`` is a column that says for how
+    many equal values a row stands.
 
     Groups may have NULL keys; they are matched through a non-null text key.
     """
     groups = [group_cols] if isinstance(group_cols, str) else list(group_cols)
     key = F.to_json(F.struct(*[F.col(c) for c in groups]))
-    values = (df.select(*groups, key.alias("_g"), F.col(value_col).cast("double").alias("_v"))
+    stands_for = F.col(weight) if weight else F.lit(1)
+    values = (df.select(*groups, key.alias("_g"), F.col(value_col).cast("double").alias("_v"), stands_for.alias("_w"))
               .filter(F.col("_v").isNotNull()))
     # The group columns depend on _g alone, so carrying them adds no rows.
-    counted = values.groupBy(*groups, "_g", "_v").agg(F.count("*").alias("_w"))
+    counted = values.groupBy(*groups, "_g", "_v").agg(F.sum("_w").alias("_w"))
     ranked = cumulative_before(counted, ["_v"], ["_g"], "_w", name="_before", max_groups=max_groups)
     # Group sizes come from the small, already materialised value counts, not another pass over the rows.
     sizes = ranked.groupBy("_g").agg(F.sum("_w").alias("_n"), *[F.first(c).alias(c) for c in groups])

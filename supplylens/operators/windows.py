@@ -28,12 +28,13 @@ def _range_sorted(df: DataFrame, keys: list[Column]) -> DataFrame:
     bounds. The tagged rows are therefore checkpointed to the cluster's shared
     checkpoint folder (reliable, survives executor loss, cuts lineage) or, when the
     session has none, persisted and materialised; a recomputed cached partition
-    reuses the same partitioner, so it holds the same rows.
+    reuses the same partitioner, so it holds the same rows. Without ``keys`` the rows
+    stay where they are.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
+    placed = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) if keys else df
+    tagged = (placed.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), _PART_BITS)))
     if spark.sparkContext.getCheckpointDir():
         return tagged.checkpoint(eager=True)
@@ -64,7 +65,9 @@ def sequence_numbers(df: DataFrame, order_by: Sequence[str | Column], group_by:
     The rows are range-partitioned and sorted on (group, order), so every group is a
     contiguous run spread over consecutive partitions. Each row gets its position
     inside its partition; a small table of row counts per (group, partition) gives
-    each partition's offset within its group. No task ever holds a whole group.
+    each partition's offset within its group. No task ever holds a whole group. Where
+    only unique numbers matter, an empty ``order_by`` and no groups number the rows as
+    they lie, without moving any.
     ``max_groups`` states an upper bound on the number of groups, when known.
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in [*group_by, *order_by]]

@@ -530,22 +530,17 @@ FROM b
 """
 
 
+# All columns but the ids, which only have to be new and unique.
 DERIVE_DIRECT_PURCHASE_ORDERS_SQL = with_ctes(LINES_CTE, f"""
 req AS (SELECT l.order_id, l.line_number, l.product_id, l.order_timestamp, b.bom_id, b.component_product_id,
                b.supplier_id, CAST(trunc(l.quantity * b.component_quantity_per) AS BIGINT) AS q
         FROM lines l JOIN bom_line b ON b.product_id = l.product_id AND b.site_id = l.location_id),
-pos AS (SELECT * FROM req WHERE q > 0),
-suffix AS (SELECT regexp_extract(purchase_order_id, '([^-]*)$', 1) AS s FROM po_header),
-m AS (SELECT COALESCE(MAX(CAST(s AS DECIMAL(38,0))) FILTER (WHERE regexp_full_match(s, '[0-9]+')), 0) AS mx
-      FROM suffix)""") + f"""
-SELECT 'PO-' || printf('%09d', CAST(m.mx AS BIGINT) + row_number() OVER (
-          ORDER BY order_id, line_number, bom_id, q, product_id, component_product_id, order_timestamp))
-         AS purchase_order_id,
-       order_id, line_number, bom_id, component_product_id AS material_id, product_id, supplier_id, q AS quantity,
+pos AS (SELECT * FROM req WHERE q > 0)""") + f"""
+SELECT order_id, line_number, bom_id, component_product_id AS material_id, product_id, supplier_id, q AS quantity,
        CAST(order_timestamp AS DATE) AS order_date, CAST(order_timestamp AS DATE) + 7 AS expected_delivery_date,
        CAST(order_timestamp AS DATE) + 37 AS payment_due_date, 'direct' AS material_type,
        {_prefix_case_sql('component_product_id')} AS material_category
-FROM pos, m
+FROM pos
 """
 
 
@@ -554,12 +549,11 @@ def derive_direct_purchase_orders(lines: DataFrame, bom_line: DataFrame, existin
 
     Due 7 days after the order date, payable 30 days after that. Ids continue the
     existing numbering, so they never collide with earlier runs' POs once appended.
+    Which requirement gets which number is left open, so none is moved to number it.
     """
     req = (explode_bom(lines, bom_line, extra_line_cols=("order_timestamp",), extra_bom_cols=("supplier_id",))
            .filter(F.col("required_quantity") > 0))
-    numbered = continue_sequence(existing_po_ids, "purchase_order_id", req,
-                                 ["order_id", "line_number", "bom_id", "required_quantity", "product_id",
-                                  "component_product_id", "order_timestamp"], name="purchase_order_id")
+    numbered = continue_sequence(existing_po_ids, "purchase_order_id", req, [], name="purchase_order_id")
     order_date = F.to_date("order_timestamp")
     return numbered.select(
         "purchase_order_id", "order_id", "line_number", "bom_id", F.col("component_product_id").alias("material_id"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
 from supplylens.operators.facts import MONEY
+from supplylens.operators.lines import settled
 from supplylens.operators.quantiles import exact_quantiles
-from supplylens.sources.catalog import drop_repeats
 
 
 def numeric_columns(df: DataFrame, integral_and_decimal_only: bool = True) -> list[str]:
@@ -28,12 +28,17 @@ def numeric_columns(df: DataFrame, integral_and_decimal_only: bool = True) -> li
 
 
 def select_by_type(df: DataFrame, kind: str) -> DataFrame:
-    """Project the numeric (``kind='numeric'``) or the categorical (string) columns."""
+    """Project the numeric columns (``kind='numeric'``) or those of text (``kind='categorical'``)."""
+    if kind not in ("numeric", "categorical"):
+        raise ValueError(f"kind is numeric or categorical, not {kind}")
     if kind == "numeric":
         return df.select(*numeric_columns(df, integral_and_decimal_only=False))
     return df.select(*[f.name for f in df.schema.fields if f.dataType.simpleString() == "string"])
 
 
+SELECT_BY_TYPE_SQL = "SELECT base_salary, overtime_pay, allowances, deductions, net_salary FROM payroll_record"
+
+
 def _long(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
     """Unpivot ``columns`` into (column_name, value) rows."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast(value_type).alias("value"))
@@ -42,13 +47,22 @@ def _long(df: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame) -> DataFrame:
-    """count, mean, sample stddev, min, exact interpolated quartiles and max per numeric column."""
+    """count, mean, sample stddev, min, exact interpolated quartiles and max per numeric column.
+
+    The table is read once, to count each column's distinct values. All figures come
+    from these counts, which only the quartiles need in order.
+    """
     cols = numeric_columns(df)
-    long = _long(df, cols, "double")
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    quarts = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75], max_groups=len(cols))
+    counted = settled(_long(df, cols, "double").groupBy("column_name", "value").agg(F.count("value").alias("n")))
+    value, n = F.col("value"), F.col("n")
+    # One row per column, also for a column without values.
+    sums = F.broadcast(counted.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.try_divide(F.sum(value * n), F.sum("n")).alias("mean"), F.min("value").alias("min"),
+        F.max("value").alias("max")))
+    spread = F.sum((value - F.col("mean")) * (value - F.col("mean")) * n)
+    stats = counted.join(sums, "column_name").groupBy("column_name", "count", "mean", "min", "max").agg(
+        F.when(F.col("count") > 1, F.sqrt(spread / (F.col("count") - 1))).alias("stddev"))
+    quarts = exact_quantiles(counted, "column_name", "value", [0.25, 0.5, 0.75], max_groups=len(cols), weight="n")
     return (stats.join(quarts, "column_name", "left")
             .select("column_name", "count", "mean", "stddev", "min", F.col("q0").alias("q25"),
                     F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"))
@@ -98,13 +112,6 @@ def aggregate_by(df: DataFrame, category: str, measure: str, time_col: str, grai
     return out.select(category, "period", *how)
 
 
-def transport_cost_by_type_and_month(transport_cost: DataFrame) -> DataFrame:
-    """Transport cost per stored cost type and billing month: sum, mean, count, min, max, median."""
-    costs = drop_repeats(transport_cost.select("cost_id", "cost_type", "cost_amount", "billing_date"),
-                         "transport_cost")
-    return aggregate_by(costs, "cost_type", "cost_amount", "billing_date", "month")
-
-
 AGGREGATE_BY_SQL = """
 SELECT cost_type, CAST(date_trunc('month', billing_date) AS DATE) AS period,
        CAST(SUM(cost_amount) AS DECIMAL(38,2)) AS sum, AVG(CAST(cost_amount AS DOUBLE)) AS mean,
@@ -124,12 +131,6 @@ def chart_series(df: DataFrame, x: str, measures: Sequence[str]) -> DataFrame:
     return sums.select(F.col(x).alias("x"), F.inline(pairs))
 
 
-def payroll_chart_series(payroll_record: DataFrame) -> DataFrame:
-    """Monthly payroll series: one value per pay period and pay component."""
-    rows = drop_repeats(payroll_record, "payroll_record")
-    return chart_series(rows, "payment_period", PAY_SERIES)
-
-
 CHART_SERIES_SQL = "\nUNION ALL\n".join(
     f"SELECT payment_period AS x, '{c}' AS series, CAST(COALESCE(SUM({c}), 0) AS DECIMAL(38,2)) AS value "
     f"FROM (SELECT DISTINCT * FROM payroll_record) GROUP BY 1" for c in PAY_SERIES)

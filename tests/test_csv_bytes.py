@@ -81,3 +81,10 @@ def test_inferred_types(spark, tmp_path):
     assert [(f.name, f.dataType.simpleString()) for f in frame.schema.fields] == [
         ("i0", "int"), ("l", "bigint"), ("d", "double"), ("b", "boolean"), ("day", "date"), ("at", "timestamp_ntz"),
         ("s", "string"), ("none", "string"), ("i8", "int")]
+
+
+def test_each_type_takes_in_the_narrower_ones_of_its_kind(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b"a,b,c,d,e,f,g\n1,1,2024-01-02,1.5e-3,2024-02-30,true,007\n3000000000,2.5,2024-01-02 03:04,7,2024-02-28,1,8\n")
+    frame = read_csv_inferred(spark, str(tmp_path / "t.csv"))
+    assert [f.dataType.simpleString() for f in frame.schema.fields] == [
+        "bigint", "double", "timestamp_ntz", "double", "string", "string", "string"]

@@ -88,3 +88,16 @@ def test_each_type_takes_in_the_narrower_ones_of_its_kind(spark, tmp_path):
     frame = read_csv_inferred(spark, str(tmp_path / "t.csv"))
     assert [f.dataType.simpleString() for f in frame.schema.fields] == [
         "bigint", "double", "timestamp_ntz", "double", "string", "string", "string"]
+
+
+def test_clean_files_are_parsed_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for n in range(24):  # enough files for several tasks in each pass; made up for the test
+        (tmp_path / "in" / f"{n}.csv").write_bytes(b"order_id,line_number\nO-%d,1\n" % n)
+    spark.sparkContext.setJobGroup("parsed-once", "")
+    summary = ingest_bronze_csv(spark, {"order_item": str(tmp_path / "in")}, f"{tmp_path}/out", f"{tmp_path}/bad")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("parsed-once") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("", "")
+    assert sum(s.numCompletedTasks > 1 for s in stages if s) == 2  # one pass over the lines, one over the rows
+    assert [tuple(r) for r in summary.collect()] == [("order_item", 24, 24, 0)]

@@ -88,6 +88,9 @@ def test_each_type_takes_in_the_narrower_ones_of_its_kind(spark, tmp_path):
     frame = read_csv_inferred(spark, str(tmp_path / "t.csv"))
     assert [f.dataType.simpleString() for f in frame.schema.fields] == [
         "bigint", "double", "timestamp_ntz", "double", "string", "string", "string"]
+    (tmp_path / "breaks.csv").write_bytes(b'a,b,c\n"false\n","2024-01-02\n","12\n"\n')
+    frame = read_csv_inferred(spark, str(tmp_path / "breaks.csv"))
+    assert [f.dataType.simpleString() for f in frame.schema.fields] == ["boolean", "date", "int"]
 
 
 def test_clean_files_are_parsed_once(spark, tmp_path):
